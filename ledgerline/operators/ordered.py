@@ -139,14 +139,15 @@ def count_ahead(events: DataFrame, queries: DataFrame, group: Sequence[str],
     whole group.
     """
     group = list(group)
+    qtypes = {f.name: f.dataType for f in queries.schema.fields}
     lvl = F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("_level")
 
     def leveled(df: DataFrame, is_event: bool) -> DataFrame:
         base = df.select(
             *group, *pos, F.col(key).alias("_key"),
             (F.col(weight) if is_event else F.lit(0)).cast("long").alias("_w"),
-            *([F.lit(None).cast("string").alias(f"_q{i}") for i, _ in enumerate(qid)] if is_event
-              else [F.col(c).cast("string").alias(f"_q{i}") for i, c in enumerate(qid)]),
+            *([F.lit(None).cast(qtypes[c]).alias(f"_q{i}") for i, c in enumerate(qid)] if is_event
+              else [F.col(c).alias(f"_q{i}") for i, c in enumerate(qid)]),
             bucket.alias("_bucket"), lvl,
         )
         bit = F.expr("shiftright(_key, _level)").bitwiseAND(F.lit(1))
@@ -172,7 +173,7 @@ def count_ahead(events: DataFrame, queries: DataFrame, group: Sequence[str],
     summed = per_level.groupBy(*group, *[f"_q{i}" for i, _ in enumerate(qid)]).agg(
         F.sum("_part").alias("ahead"))
     # Queries with no level where their bit is 0 (all-ones key) still get a row.
-    qkeys = queries.select(*group, *[F.col(c).cast("string").alias(f"_q{i}") for i, c in enumerate(qid)])
+    qkeys = queries.select(*group, *[F.col(c).alias(f"_q{i}") for i, c in enumerate(qid)])
     result = qkeys.join(summed, on=null_safe_on(qkeys, summed, group + [f"_q{i}" for i, _ in enumerate(qid)]),
                         how="left")
     return result.select(
