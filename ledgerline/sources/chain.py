@@ -134,20 +134,20 @@ def _transfer_event(df: DataFrame) -> DataFrame:
         F.lit("0").alias("price_val"), F.lit(None).cast("string").alias("price_currency"),
         F.lit(None).cast("string").alias("price_decimals"), F.lit(None).cast("string").alias("marketplace"),
         "event_timestamp", "collection_slug", "game_id", F.lit("transfer").alias("event_type"),
-        "fetched_at", "page_no", "pos")
+        "fetched_at", "page_no", "pos", "item")
 
 
 def src_erc721_transfers(pages: DataFrame) -> DataFrame:
     rows = _non_zero(transfer_records(pages).where(F.col("category") == "erc721"))
     return _transfer_event(rows.withColumn("token_id", hex_to_decimal("token_hex"))
-                           .withColumn("quantity", F.lit(1)))
+                           .withColumn("quantity", F.lit(1)).withColumn("item", F.lit(0)))
 
 
 def src_erc1155_transfers(pages: DataFrame) -> DataFrame:
     rows = _non_zero(transfer_records(pages).where(F.col("category") == "erc1155"))
-    items = rows.select("*", F.explode("batch").alias("item"))
-    items = (items.withColumn("item_token", F.col("item.tokenId"))
-             .withColumn("item_value", F.col("item.value"))
+    items = rows.select("*", F.posexplode("batch").alias("item", "entry"))
+    items = (items.withColumn("item_token", F.col("entry.tokenId"))
+             .withColumn("item_value", F.col("entry.value"))
              .withColumn("token_id", hex_to_decimal("item_token"))
              .withColumn("quantity", hex_to_long("item_value")))
     return _transfer_event(items)

@@ -147,8 +147,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
-    """Project a DataFrame onto a table's declared schema; absent columns become NULL."""
+def conform(df: DataFrame, name: str, keep: list[str] | None = None) -> DataFrame:
+    """Project a DataFrame onto a table's declared schema; absent columns become NULL.
+
+    ``keep`` names extra columns (such as arrival order) carried after the schema's.
+    """
     cols = []
     present = set(df.columns)
     for field in schema_of(name).fields:
@@ -156,4 +159,4 @@ def conform(df: DataFrame, name: str) -> DataFrame:
             cols.append(df[field.name].cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *(keep or []))
