@@ -6,7 +6,7 @@ repeated keys and orphan children. Every check is one aggregation per table with
 map-side partial aggregation, so a very hot key costs one row per task before the
 shuffle; foreign keys aggregate the child side first and anti-join the distinct
 parent keys. ``dedupe_first`` keeps the first row of each key by an explicit
-arrival order (a ``min`` over a struct, also partially aggregated), not an
+arrival order (``min_by``, also partially aggregated), not an
 arbitrary row.
 """
 
@@ -53,14 +53,14 @@ def dedupe_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = tu
     """Drops rows with a NULL key part, then keeps each key's first row by ``order``.
 
     ``order`` columns must be non-NULL and together unique within a key (arrival
-    order is). The minimum of a struct led by the order columns picks the row; the
-    aggregate is computed partially before the shuffle.
+    order is). ``min_by`` over the order columns picks the row; the aggregate is
+    computed partially before the shuffle, so a hot key ships one row per task.
     """
     keys = list(keys)
     order = list(order)
     rest = [c for c in rows.columns if c not in keys and c not in order]
     cond = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    first = F.min(F.struct(*[F.col(c) for c in order + rest])).alias("first")
+    first = F.min_by(F.struct(*[F.col(c) for c in order + rest]), F.struct(*[F.col(c) for c in order])).alias("first")
     picked = rows.where(cond).groupBy(*keys).agg(first)
     return picked.select(*keys, *[F.col(f"first.{c}").alias(c) for c in order + rest]).select(*rows.columns)
 

@@ -33,7 +33,7 @@ def feed_pages(pages: DataFrame, endpoint: str) -> DataFrame:
         req("collection_slug").alias("collection_slug"),
         F.coalesce(req("cursor"), F.lit(START)).alias("node"),
         F.nullif(vget("v", CURSOR_PATHS[endpoint]), F.lit("")).alias("next"),
-        "fetched_at", "page_no", "body")
+        "fetched_at", "page_no", "body", "request")
     return dedupe_first(rows, ["collection_slug", "node"], ["fetched_at", "page_no", "body"])
 
 
@@ -48,12 +48,12 @@ def chained_pages(pages: DataFrame, endpoint: str, budget: int | None = None) ->
 def limit_pages(pages: DataFrame, num_pages: int = TOKEN_PAGE_BUDGET) -> DataFrame:
     """Token elements of at most ``num_pages`` pages of each collection's token feed."""
     taken = chained_pages(pages, "nfts", num_pages)
-    items = taken.select("collection_slug", "page", "fetched_at", "page_no",
+    items = taken.select("collection_slug", "page", "fetched_at", "page_no", "request",
                          F.posexplode(vget("v", RECORD_PATHS["nfts"], "array<variant>")).alias("pos", "e"))
     return items.select("collection_slug", F.col("page").cast("int").alias("page"), "pos",
                         vget("e", "$.identifier").alias("token_id"),
                         vget("e", "$.contract").alias("contract_address"),
-                        "fetched_at", "page_no", "e")
+                        "fetched_at", "page_no", "request", "e")
 
 
 def limit_records(pages: DataFrame, max_recs: int = EVENT_RECORD_CAP) -> DataFrame:

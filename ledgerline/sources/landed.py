@@ -37,6 +37,7 @@ RECORD_PATHS = {
 }
 
 REJECT_COLUMNS = ["endpoint", "fetched_at", "page_no", "pos", "reason", "record"]
+REJECT_DDL = "endpoint string, fetched_at timestamp, page_no int, pos int, reason string, record string"
 
 
 @dataclass

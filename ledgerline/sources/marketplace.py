@@ -107,11 +107,16 @@ def token_records(pages: DataFrame, now: dt.datetime | None = None) -> DataFrame
     Absent keys take the table defaults (flags false; ``updated_at`` = ``now`` when
     given); a key present with JSON null stays NULL. ``traits`` stays JSON text.
     """
-    rows = records(pages, "nfts")
+    return records(pages, "nfts").select(
+        *token_fields(now), "endpoint", "fetched_at", "page_no", "pos", "e", "request")
+
+
+def token_fields(now: dt.datetime | None = None) -> list[Column]:
+    """The stored token columns of a token element ``e`` and its ``request``."""
     updated = iso_to_timestamp(vget("e", "$.updated_at"))
     if now is not None:
         updated = F.when(has_key("e", "$.updated_at"), updated).otherwise(F.lit(now).cast("timestamp"))
-    return rows.select(
+    return [
         vget("e", "$.collection").alias("collection_slug"),
         req("game_id").alias("game_id"),
         vget("e", "$.identifier").alias("token_id"),
@@ -126,8 +131,7 @@ def token_records(pages: DataFrame, now: dt.datetime | None = None) -> DataFrame
         _flag("$.is_nsfw").alias("is_nsfw"),
         _flag("$.is_disabled").alias("is_disabled"),
         vget("e", "$.traits").alias("traits"),
-        "endpoint", "fetched_at", "page_no", "pos", "e", "request",
-    )
+    ]
 
 
 def src_nfts(pages: DataFrame) -> Parsed:
