@@ -198,8 +198,6 @@ SELECT c.opensea_slug, c.created_date,
 FROM collection c
 """
 
-DEDUPE_FIRST_ORDER_SQL = "fetched_at, page_no, pos"
-
 CHECK_PRIMARY_KEYS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, {_key_sql(PRIMARY_KEYS[t])} AS key_text, count(*) AS occurrences "
     f"FROM {t} GROUP BY ALL HAVING count(*) > 1"
