@@ -27,6 +27,7 @@ def build_session(master: str = "local[*]", app: str = "ledgerline",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ansi.enabled", "true")
     )
     for key, value in (extra or {}).items():
