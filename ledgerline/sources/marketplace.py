@@ -347,3 +347,33 @@ def src_games_job(spark: SparkSession, root: str) -> DataFrame:
 
 def join_contract_collections_job(spark: SparkSession, root: str) -> DataFrame:
     return join_contract_collections(read_table(spark, root, "contract_list"), _pages(spark, root))
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests
+
+_COLLECTION_ITEMS = """
+FROM (SELECT request, fetched_at, unnest(json_extract(body, '$.{field}[*]')) AS e FROM landed_pages
+      WHERE endpoint = 'collection' AND http_status = 200 AND json_valid(body))
+"""
+
+SRC_GAMES_SQL = "SELECT CAST(priority AS INTEGER) AS priority, game_id, game_name FROM games"
+
+SRC_CONTRACT_LIST_SQL = r"SELECT regexp_replace(line, '\n$', '') AS address FROM contract_list"
+
+SRC_FEES_SQL = ("SELECT request['collection_slug'] AS collection_slug, "
+                "TRY_CAST(json_extract_string(e, '$.fee') AS DOUBLE) / 10000 AS fee, "
+                "json_extract_string(e, '$.recipient') AS recipient, fetched_at"
+                + _COLLECTION_ITEMS.format(field="fees"))
+
+SRC_CONTRACTS_SQL = ("SELECT request['collection_slug'] AS collection_slug, "
+                     "json_extract_string(e, '$.address') AS contract_address, "
+                     "json_extract_string(e, '$.chain') AS chain, fetched_at"
+                     + _COLLECTION_ITEMS.format(field="contracts"))
+
+SRC_PAYMENT_TOKENS_SQL = ("SELECT request['collection_slug'] AS collection_slug, "
+                          "json_extract_string(e, '$.contract_address') AS contract_address, "
+                          "json_extract_string(e, '$.symbol') AS symbol, "
+                          "TRY_CAST(json_extract_string(e, '$.decimals') AS INTEGER) AS decimals, "
+                          "json_extract_string(e, '$.chain') AS chain, fetched_at"
+                          + _COLLECTION_ITEMS.format(field="payment_tokens"))

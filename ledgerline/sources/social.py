@@ -94,3 +94,22 @@ def src_twitter_profiles_job(spark: SparkSession, root: str) -> DataFrame:
 
 def norm_invite_codes_job(spark: SparkSession, root: str) -> DataFrame:
     return norm_invite_codes(read_table(spark, root, "collection"))
+
+
+# Reference SQL (DuckDB), used by the tests
+
+NORM_INVITE_CODES_SQL = r"""
+SELECT opensea_slug, discord_url,
+       CASE WHEN strpos(discord_url, 'discord.com/invite/') > 0 THEN nullif(regexp_extract(
+           substr(discord_url, strpos(discord_url, 'discord.com/invite/') + 19), '^[\p{L}\p{N}_]+'), '') END
+           AS invite_code
+FROM collection
+"""
+
+SRC_TELEGRAM_MEMBERS_SQL = """
+SELECT request['chat'] AS chat, request['collection_slug'] AS collection_slug,
+       CASE WHEN http_status = 200 AND json_valid(body) AND json_extract_string(body, '$.ok') = 'true'
+            THEN TRY_CAST(json_extract_string(body, '$.result.members_count') AS BIGINT) END AS members,
+       fetched_at
+FROM landed_pages WHERE endpoint = 'telegram'
+"""
