@@ -28,7 +28,7 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return fs.exists(jpath)
 
@@ -50,13 +50,13 @@ class StoredTable:
                              for f in self.schema.fields])
 
     def snapshots(self) -> list[int]:
-        if not _exists(self.spark, self.path):
+        if not exists(self.spark, self.path):
             return []
         fs, jpath = _fs(self.spark, self.path)
         found = []
         for status in fs.listStatus(jpath):
             match = SNAPSHOT.match(status.getPath().getName())
-            if status.isDirectory() and match and _exists(self.spark, f"{status.getPath()}/_SUCCESS"):
+            if status.isDirectory() and match and exists(self.spark, f"{status.getPath()}/_SUCCESS"):
                 found.append(int(match.group(1)))
         return sorted(found)
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.joins import join_game_tag
 from ledgerline.operators.quality import NAME_MAX_LENGTH, REQUIRED, dedupe_first
 from ledgerline.session import cut_lineage, fresh_dir
-from ledgerline.sinks.store import StoredTable
+from ledgerline.sinks.store import StoredTable, exists
 from ledgerline.sources.landed import ARRIVAL
 from ledgerline.sources.marketplace import src_collections, src_contracts, src_fees, src_nfts
 from ledgerline.tables import PRIMARY_KEYS, conform, read_table, schema_of, table_path
@@ -228,3 +228,20 @@ def write_json_append_job(spark: SparkSession, root: str) -> DataFrame:
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
+
+
+def reset_tables(tables: dict[str, StoredTable]) -> None:
+    """Empties every stored table by publishing an empty snapshot; earlier snapshots stay on
+    disk, so a reset can be repeated and never deletes data it did not write."""
+    for table in tables.values():
+        table.replace(table.spark.createDataFrame([], table.schema))
+
+
+def write_reset_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every warehouse table, seeded from the folder where it exists, reset twice; returns row counts."""
+    tables = {name: stored(spark, name, base=table_path(root, name) if exists(spark, table_path(root, name))
+                           else None) for name in PRIMARY_KEYS}
+    for _ in range(2):
+        reset_tables(tables)
+    return union_all([t.read().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
+                      for n, t in tables.items()])
