@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.quality import dedupe_first
@@ -60,10 +60,16 @@ def union_event_log(pages: DataFrame, blocks: DataFrame) -> EventLog:
     winners = dedupe_first(keyed, EVENT_KEY, ARRIVAL_ORDER)
     won = winners.select(*EVENT_KEY, F.struct(*ARRIVAL_ORDER).alias("winner"),
                          F.col("event_type").alias("winner_type"))
-    losers = (keyed.join(won, EVENT_KEY).where(F.struct(*ARRIVAL_ORDER) != F.col("winner"))
+    matched = keyed.join(won, EVENT_KEY)
+    beaten = (matched.where(F.struct(*ARRIVAL_ORDER) != F.col("winner"))
               .withColumn("reason", F.when(F.col("winner_type") == "sale", F.lit("key held by a sale"))
-                          .otherwise(F.lit("key held by an earlier transfer")))
-              .drop("winner", "winner_type"))
+                          .otherwise(F.lit("key held by an earlier transfer"))))
+    # A record landed twice in one response ties with the winner; all copies but one lose.
+    ties = matched.where(F.struct(*ARRIVAL_ORDER) == F.col("winner"))
+    copy_no = F.row_number().over(Window.partitionBy(*EVENT_KEY).orderBy(F.lit(0)))
+    repeats = (ties.withColumn("copy", copy_no).where(F.col("copy") > 1).drop("copy")
+               .withColumn("reason", F.lit("repeated record")))
+    losers = beaten.unionByName(repeats).drop("winner", "winner_type")
     unkeyed = candidates.where(~has_key).select(
         F.lit("events").alias("endpoint"), "fetched_at", "page_no", "pos",
         F.lit("missing key part").alias("reason"),
