@@ -377,3 +377,78 @@ SRC_PAYMENT_TOKENS_SQL = ("SELECT request['collection_slug'] AS collection_slug,
                           "TRY_CAST(json_extract_string(e, '$.decimals') AS INTEGER) AS decimals, "
                           "json_extract_string(e, '$.chain') AS chain, fetched_at"
                           + _COLLECTION_ITEMS.format(field="payment_tokens"))
+
+_MARKET_EVENTS_CTE = """
+WITH pages AS (
+  SELECT request, fetched_at, page_no, json_extract(body, '$.asset_events[*]') AS items FROM landed_pages
+  WHERE endpoint = 'market_events' AND http_status = 200 AND json_valid(body)),
+items AS (SELECT request, fetched_at, page_no, unnest(range(len(items))) AS pos, unnest(items) AS e FROM pages),
+ev AS (
+  SELECT request['collection_slug'] AS requested_slug, json_extract_string(e, '$.event_type') AS event_type,
+         to_timestamp(TRY_CAST(json_extract_string(e, '$.event_timestamp') AS BIGINT)) AS event_timestamp,
+         CASE WHEN json_extract_string(e, '$.event_type') = 'order' THEN json_extract_string(e, '$.asset.collection')
+              ELSE json_extract_string(e, '$.nft.collection') END AS event_collection,
+         fetched_at, page_no, CAST(pos AS INTEGER) AS pos
+  FROM items)
+"""
+
+FILTER_EVENT_COLLECTION_SQL = _MARKET_EVENTS_CTE + """
+SELECT requested_slug, event_type, event_timestamp, fetched_at, page_no, pos FROM ev
+WHERE event_collection = requested_slug
+"""
+
+FILTER_EVENT_TIME_SQL = _MARKET_EVENTS_CTE + """
+SELECT requested_slug, event_type, event_timestamp, fetched_at, page_no, pos FROM ev
+WHERE event_timestamp >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND event_timestamp <= TIMESTAMPTZ '2024-04-01 00:00:00+00'
+"""
+
+FILTER_EVENT_TYPE_SQL = _MARKET_EVENTS_CTE + """
+SELECT requested_slug, event_type, CASE WHEN event_type = 'order' THEN 'listing' ELSE event_type END AS kind,
+       event_timestamp, fetched_at, pos FROM ev
+WHERE (CASE WHEN event_type = 'order' THEN 'listing' ELSE event_type END) IN ('sale', 'listing', 'transfer')
+"""
+
+SRC_COLLECTIONS_SQL = """
+WITH c AS (
+  SELECT json_extract_string(body, '$.collection') AS opensea_slug, body, fetched_at FROM landed_pages
+  WHERE endpoint = 'collection' AND http_status = 200 AND json_valid(body)
+    AND coalesce(json_extract_string(body, '$.collection'), '') <> '')
+SELECT opensea_slug,
+       coalesce((SELECT g.game_id FROM games g WHERE strpos(opensea_slug, g.game_id) > 0
+                 ORDER BY g.priority LIMIT 1), '') AS game_id,
+       coalesce((SELECT g.game_name FROM games g WHERE strpos(opensea_slug, g.game_id) > 0
+                 ORDER BY g.priority LIMIT 1), '') AS game_name,
+       json_extract_string(body, '$.name') AS name, json_extract_string(body, '$.description') AS description,
+       json_extract_string(body, '$.owner') AS owner, json_extract_string(body, '$.category') AS category,
+       TRY_CAST(json_extract_string(body, '$.is_nsfw') AS BOOLEAN) AS is_nsfw,
+       json_extract_string(body, '$.discord_url') AS discord_url,
+       json_extract_string(body, '$.twitter_username') AS twitter_url,
+       json_extract_string(body, '$.instagram_username') AS instagram_url,
+       CASE WHEN trim(json_extract_string(body, '$.created_date')) <> ''
+            THEN TRY_CAST(json_extract_string(body, '$.created_date') AS TIMESTAMPTZ) END AS created_date,
+       fetched_at
+FROM c
+"""
+
+SRC_LISTINGS_SQL = """
+WITH pages AS (
+  SELECT request, fetched_at, json_extract(body, '$.listings[*]') AS items FROM landed_pages
+  WHERE endpoint = 'listings' AND http_status = 200 AND json_valid(body)),
+items AS (SELECT request, fetched_at, unnest(items) AS e FROM pages)
+SELECT json_extract_string(e, '$.order_hash') AS order_hash, json_extract_string(e, '$.token_id') AS token_id,
+       json_extract_string(e, '$.contract_address') AS contract_address,
+       request['collection_slug'] AS collection_slug, request['game_id'] AS game_id,
+       json_extract_string(e, '$.seller') AS seller,
+       json_extract_string(e, '$.price.value') AS price_val, json_extract_string(e, '$.price.currency') AS price_currency,
+       json_extract_string(e, '$.price.decimals') AS price_decimals,
+       CASE WHEN trim(json_extract_string(e, '$.start_date')) <> ''
+            THEN TRY_CAST(json_extract_string(e, '$.start_date') AS TIMESTAMPTZ) END AS start_date,
+       CASE WHEN trim(json_extract_string(e, '$.expiration_date')) <> ''
+            THEN TRY_CAST(json_extract_string(e, '$.expiration_date') AS TIMESTAMPTZ) END AS expiration_date,
+       CASE WHEN trim(json_extract_string(e, '$.event_timestamp')) <> ''
+            THEN TRY_CAST(json_extract_string(e, '$.event_timestamp') AS TIMESTAMPTZ) END AS event_timestamp,
+       fetched_at
+FROM items
+WHERE json_extract_string(e, '$.order_hash') IS NOT NULL AND json_extract_string(e, '$.token_id') IS NOT NULL
+  AND json_extract_string(e, '$.contract_address') IS NOT NULL AND json_extract_string(e, '$.seller') IS NOT NULL
+"""

@@ -15,6 +15,11 @@ CASES = [
     (m.src_contracts_job, m.SRC_CONTRACTS_SQL),
     (m.src_payment_tokens_job, m.SRC_PAYMENT_TOKENS_SQL),
     (s.norm_invite_codes_job, s.NORM_INVITE_CODES_SQL),
+    (m.filter_event_collection_job, m.FILTER_EVENT_COLLECTION_SQL),
+    (m.filter_event_time_job, m.FILTER_EVENT_TIME_SQL),
+    (m.filter_event_type_job, m.FILTER_EVENT_TYPE_SQL),
+    (m.src_collections_job, m.SRC_COLLECTIONS_SQL),
+    (m.src_listings_job, m.SRC_LISTINGS_SQL),
     (s.src_telegram_members_job, s.SRC_TELEGRAM_MEMBERS_SQL),
 ]
 
