@@ -348,3 +348,102 @@ def norm_hex_numbers_job(spark: SparkSession, root: str) -> DataFrame:
 
 def norm_chain_names_job(spark: SparkSession, root: str) -> DataFrame:
     return norm_chain_names(_pages(spark, root)).rows
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests
+
+
+def _int_sql(text: str, sql_type: str) -> str:
+    return f"CASE WHEN regexp_matches({text}, '^-?[0-9]+$') THEN TRY_CAST({text} AS {sql_type}) END"
+
+
+_SALE_ITEMS_CTE = f"""
+WITH pages AS (
+  SELECT request, fetched_at, page_no, json_extract(body, '$.nftSales[*]') AS items FROM landed_pages
+  WHERE endpoint = 'sales' AND http_status = 200 AND json_valid(body)),
+items AS (SELECT request, fetched_at, page_no, unnest(range(len(items))) AS pos, unnest(items) AS e FROM pages),
+sales AS (
+  SELECT json_extract_string(e, '$.transactionHash') AS transaction_hash,
+         json_extract_string(e, '$.tokenId') AS token_id,
+         json_extract_string(e, '$.contractAddress') AS contract_address,
+         {_int_sql("json_extract_string(e, '$.blockNumber')", "BIGINT")} AS block_number,
+         json_extract_string(e, '$.buyerAddress') AS buyer, json_extract_string(e, '$.sellerAddress') AS seller,
+         {_int_sql("json_extract_string(e, '$.quantity')", "INTEGER")} AS quantity,
+         json_extract_string(e, '$.sellerFee.amount') AS price_val,
+         json_extract_string(e, '$.sellerFee.symbol') AS price_currency,
+         json_extract_string(e, '$.sellerFee.decimals') AS price_decimals,
+         json_extract_string(e, '$.marketplace') AS marketplace, json_extract_string(e, '$.taker') AS taker,
+         request['collection_slug'] AS collection_slug, request['game_id'] AS game_id, request['chain'] AS chain,
+         request['contract_address'] AS requested_contract, request['from_block'] AS from_block,
+         fetched_at, page_no, CAST(pos AS INTEGER) AS pos
+  FROM items),
+blocks AS (SELECT DISTINCT chain, block_number, block_time FROM chain_blocks)
+"""
+
+SRC_SALES_SQL = _SALE_ITEMS_CTE + """
+SELECT s.transaction_hash, s.token_id, s.contract_address, s.block_number, s.buyer, s.seller, s.quantity,
+       s.price_val, s.price_currency, s.price_decimals, s.marketplace, s.collection_slug, s.game_id,
+       'sale' AS event_type, b.block_time AS event_timestamp
+FROM sales s JOIN blocks b ON b.chain = s.chain AND b.block_number = s.block_number
+"""
+
+JOIN_BLOCK_TIME_SQL = _SALE_ITEMS_CTE + """
+SELECT s.transaction_hash, s.chain, s.block_number, s.fetched_at, s.pos, b.block_time
+FROM sales s LEFT JOIN blocks b ON b.chain = s.chain AND b.block_number = s.block_number
+"""
+
+FILTER_SALES_SQL = _SALE_ITEMS_CTE + f"""
+SELECT transaction_hash, contract_address, token_id, block_number, buyer, seller, fetched_at, pos FROM sales
+WHERE contract_address = requested_contract AND block_number >= {_int_sql("from_block", "BIGINT")}
+  AND taker = 'buyer'
+"""
+
+SORT_BY_BLOCK_SQL = _SALE_ITEMS_CTE + """
+SELECT contract_address, CAST(seq AS INTEGER) AS seq, transaction_hash, block_number FROM (
+  SELECT contract_address, transaction_hash, block_number,
+         row_number() OVER (PARTITION BY contract_address
+                            ORDER BY block_number NULLS LAST, fetched_at, page_no, pos) AS seq
+  FROM sales) WHERE seq <= 100
+"""
+
+_ERC20_ITEMS_CTE = f"""
+WITH pages AS (
+  SELECT request, fetched_at, json_extract(body, '$.result[*]') AS items FROM landed_pages
+  WHERE endpoint = 'erc20' AND http_status = 200 AND json_valid(body) AND json_type(body, '$.result') = 'ARRAY'),
+items AS (SELECT request, unnest(items) AS e FROM pages),
+rows AS (
+  SELECT json_extract_string(e, '$.hash') AS hash, json_extract_string(e, '$.from') AS seller,
+         json_extract_string(e, '$.to') AS buyer, json_extract_string(e, '$.contractAddress') AS contract_address,
+         {_int_sql("json_extract_string(e, '$.value')", "DOUBLE")} AS amount,
+         json_extract_string(e, '$.tokenSymbol') AS symbol,
+         {_int_sql("json_extract_string(e, '$.tokenDecimal')", "INTEGER")} AS decimals,
+         {_int_sql("json_extract_string(e, '$.blockNumber')", "BIGINT")} AS block_number,
+         {_int_sql("json_extract_string(e, '$.timeStamp')", "BIGINT")} AS epoch,
+         request['collection_slug'] AS collection_slug
+  FROM items)
+"""
+
+NORM_AMOUNTS_SQL = _ERC20_ITEMS_CTE + "SELECT hash, amount, decimals, block_number, epoch FROM rows"
+
+SRC_ERC20_TRANSFERS_SQL = _ERC20_ITEMS_CTE + """
+SELECT hash AS transaction_hash, seller, buyer, contract_address, amount AS price, symbol, decimals,
+       to_timestamp(epoch) AS event_timestamp, block_number, collection_slug FROM rows
+"""
+
+NORM_CHAIN_NAMES_SQL = """
+WITH items AS (
+  SELECT unnest(json_extract(body, '$.contracts[*]')) AS e FROM landed_pages
+  WHERE endpoint = 'collection' AND http_status = 200 AND json_valid(body))
+SELECT json_extract_string(e, '$.address') AS contract_address, json_extract_string(e, '$.chain') AS chain,
+       CASE json_extract_string(e, '$.chain') WHEN 'ethereum' THEN 'eth-mainnet' WHEN 'polygon' THEN 'polygon-mainnet'
+            WHEN 'arbitrum' THEN 'arb-mainnet' END AS provider_chain
+FROM items
+"""
+
+FILTER_SUPPORTED_CHAIN_SQL = """
+SELECT endpoint, request['chain'] AS chain, fetched_at, page_no,
+       coalesce(request['chain'] IN ('eth-mainnet', 'polygon-mainnet', 'arb-mainnet', 'starknet-mainnet',
+                                     'opt-mainnet'), false) AS accepted
+FROM landed_pages WHERE endpoint IN ('sales', 'transfers')
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import assert_same
 
+from ledgerline.sources import chain as c
 from ledgerline.sources import marketplace as m
 from ledgerline.sources import social as s
 
@@ -20,6 +21,14 @@ CASES = [
     (m.filter_event_type_job, m.FILTER_EVENT_TYPE_SQL),
     (m.src_collections_job, m.SRC_COLLECTIONS_SQL),
     (m.src_listings_job, m.SRC_LISTINGS_SQL),
+    (c.src_sales_job, c.SRC_SALES_SQL),
+    (c.join_block_time_job, c.JOIN_BLOCK_TIME_SQL),
+    (c.filter_sales_job, c.FILTER_SALES_SQL),
+    (c.sort_by_block_job, c.SORT_BY_BLOCK_SQL),
+    (c.norm_amounts_job, c.NORM_AMOUNTS_SQL),
+    (c.src_erc20_transfers_job, c.SRC_ERC20_TRANSFERS_SQL),
+    (c.norm_chain_names_job, c.NORM_CHAIN_NAMES_SQL),
+    (c.filter_supported_chain_job, c.FILTER_SUPPORTED_CHAIN_SQL),
     (s.src_telegram_members_job, s.SRC_TELEGRAM_MEMBERS_SQL),
 ]
 
