@@ -259,3 +259,21 @@ def check_foreign_keys_job(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_stored_tables_job(spark: SparkSession, root: str) -> DataFrame:
     return validate_stored_tables(stored_tables(spark, root))
+
+DEDUPE_FIRST_SQL = """
+WITH pages AS (
+  SELECT fetched_at, page_no, json_extract(body, '$.nfts[*]') AS items FROM landed_pages
+  WHERE endpoint = 'nfts' AND http_status = 200 AND json_valid(body)),
+items AS (SELECT fetched_at, page_no, unnest(range(len(items))) AS pos, unnest(items) AS e FROM pages),
+tokens AS (
+  SELECT json_extract_string(e, '$.identifier') AS token_id, json_extract_string(e, '$.contract') AS contract_address,
+         json_extract_string(e, '$.collection') AS collection_slug, json_extract_string(e, '$.name') AS name,
+         CASE WHEN trim(json_extract_string(e, '$.updated_at')) <> ''
+              THEN TRY_CAST(json_extract_string(e, '$.updated_at') AS TIMESTAMPTZ) END AS updated_at,
+         fetched_at, page_no, CAST(pos AS INTEGER) AS pos
+  FROM items)
+SELECT token_id, contract_address, collection_slug, name, updated_at, fetched_at, page_no, pos FROM (
+  SELECT *, row_number() OVER (PARTITION BY token_id, contract_address ORDER BY fetched_at, page_no, pos) AS rn
+  FROM tokens WHERE token_id IS NOT NULL AND contract_address IS NOT NULL AND collection_slug IS NOT NULL)
+WHERE rn = 1
+"""

@@ -166,3 +166,73 @@ def norm_timestamps_job(spark: SparkSession, root: str) -> DataFrame:
 
 def norm_flatten_lists_job(spark: SparkSession, root: str) -> DataFrame:
     return norm_flatten_lists(_pages(spark, root))
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests: the crawl walked with a recursive query.
+
+
+def _walk_sql(endpoint: str, cursor_path: str, budget: int | None) -> str:
+    limit = f"AND w.page < {budget}" if budget else ""
+    return f"""
+WITH RECURSIVE p AS (
+  SELECT request['collection_slug'] AS slug, coalesce(request['cursor'], '') AS node,
+         nullif(json_extract_string(body, '{cursor_path}'), '') AS nxt, body, fetched_at, page_no
+  FROM landed_pages WHERE endpoint = '{endpoint}' AND http_status = 200 AND json_valid(body)
+    AND request['collection_slug'] IS NOT NULL),
+first AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY slug, node ORDER BY fetched_at, page_no, body)
+                         AS rn FROM p) WHERE rn = 1),
+walk(slug, node, page, seen) AS (
+  SELECT slug, node, 1, [node] FROM first WHERE node = ''
+  UNION ALL
+  SELECT f.slug, f.node, w.page + 1, list_append(w.seen, f.node)
+  FROM walk w JOIN first c ON c.slug = w.slug AND c.node = w.node
+              JOIN first f ON f.slug = w.slug AND f.node = c.nxt
+  WHERE NOT list_contains(w.seen, f.node) {limit}),
+taken AS (SELECT w.slug, w.page, f.body FROM walk w JOIN first f ON f.slug = w.slug AND f.node = w.node)
+"""
+
+
+LIMIT_PAGES_SQL = _walk_sql("nfts", "$.next", TOKEN_PAGE_BUDGET) + """,
+items AS (SELECT slug, page, json_extract(body, '$.nfts[*]') AS arr FROM taken),
+rows AS (SELECT slug, page, unnest(range(len(arr))) AS pos, unnest(arr) AS e FROM items)
+SELECT slug AS collection_slug, CAST(page AS INTEGER) AS page, CAST(pos AS INTEGER) AS pos,
+       json_extract_string(e, '$.identifier') AS token_id, json_extract_string(e, '$.contract') AS contract_address
+FROM rows
+"""
+
+LIMIT_RECORDS_SQL = _walk_sql("market_events", "$.next", None) + f""",
+items AS (SELECT slug, page, json_extract(body, '$.asset_events[*]') AS arr FROM taken),
+rows AS (SELECT slug, page, unnest(range(len(arr))) AS pos, unnest(arr) AS e FROM items),
+kept AS (
+  SELECT slug, page, pos, json_extract_string(e, '$.event_type') AS event_type,
+         to_timestamp(TRY_CAST(json_extract_string(e, '$.event_timestamp') AS BIGINT)) AS event_timestamp
+  FROM rows
+  WHERE CASE WHEN json_extract_string(e, '$.event_type') = 'order' THEN json_extract_string(e, '$.asset.collection')
+             ELSE json_extract_string(e, '$.nft.collection') END = slug),
+per_page AS (
+  SELECT t.slug, t.page, coalesce(count(k.pos), 0) AS n FROM taken t LEFT JOIN kept k
+    ON k.slug = t.slug AND k.page = t.page GROUP BY t.slug, t.page),
+allowed AS (
+  SELECT slug, page FROM (
+    SELECT slug, page, coalesce(sum(n) OVER (PARTITION BY slug ORDER BY page
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+    FROM per_page) WHERE page = 1 OR before < {EVENT_RECORD_CAP})
+SELECT k.slug AS collection_slug, CAST(k.page AS INTEGER) AS page, CAST(k.pos AS INTEGER) AS pos, k.event_type,
+       k.event_timestamp
+FROM kept k JOIN allowed a ON a.slug = k.slug AND a.page = k.page
+"""
+
+NORM_TIMESTAMPS_SQL = """
+WITH items AS (
+  SELECT unnest(json_extract(body, '$.listings[*]')) AS e FROM landed_pages
+  WHERE endpoint = 'listings' AND http_status = 200 AND json_valid(body)),
+t AS (
+  SELECT json_extract_string(e, '$.order_hash') AS order_hash,
+         CASE WHEN trim(json_extract_string(e, '$.start_date')) <> ''
+              THEN TRY_CAST(json_extract_string(e, '$.start_date') AS TIMESTAMPTZ) END AS start_date,
+         CASE WHEN trim(json_extract_string(e, '$.expiration_date')) <> ''
+              THEN TRY_CAST(json_extract_string(e, '$.expiration_date') AS TIMESTAMPTZ) END AS expiration_date
+  FROM items)
+SELECT order_hash, start_date, expiration_date, CAST(epoch(start_date) AS BIGINT) AS start_epoch FROM t
+"""

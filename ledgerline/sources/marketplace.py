@@ -452,3 +452,10 @@ FROM items
 WHERE json_extract_string(e, '$.order_hash') IS NOT NULL AND json_extract_string(e, '$.token_id') IS NOT NULL
   AND json_extract_string(e, '$.contract_address') IS NOT NULL AND json_extract_string(e, '$.seller') IS NOT NULL
 """
+
+JOIN_CONTRACT_COLLECTIONS_SQL = r"""
+SELECT DISTINCT json_extract_string(body, '$.collection') AS collection_slug FROM landed_pages
+WHERE endpoint = 'contract' AND http_status = 200 AND json_valid(body) AND request['chain'] = 'ethereum'
+  AND request['contract_address'] IN (SELECT regexp_replace(line, '\n$', '') FROM contract_list)
+  AND json_extract_string(body, '$.collection') IS NOT NULL
+"""

@@ -113,3 +113,33 @@ SELECT request['chat'] AS chat, request['collection_slug'] AS collection_slug,
        fetched_at
 FROM landed_pages WHERE endpoint = 'telegram'
 """
+
+SRC_ACTIVE_WALLETS_SQL = """
+SELECT request['app_id'] AS app_id, request['range'] AS range,
+       CASE WHEN trim(request['as_of']) <> '' THEN TRY_CAST(request['as_of'] AS TIMESTAMPTZ) END AS as_of,
+       CASE WHEN http_status = 200 AND json_valid(body) AND json_extract_string(body, '$.success') = 'true'
+            THEN TRY_CAST(json_extract_string(body, '$.results.metrics.uaw') AS BIGINT) END AS uaw,
+       fetched_at
+FROM landed_pages WHERE endpoint = 'active_wallets'
+"""
+
+SRC_DISCORD_MEMBERS_SQL = r"""
+WITH c AS (
+  SELECT opensea_slug,
+         CASE WHEN strpos(discord_url, 'discord.com/invite/') > 0 THEN nullif(regexp_extract(
+             substr(discord_url, strpos(discord_url, 'discord.com/invite/') + 19), '^[\p{L}\p{N}_]+'), '') END
+             AS invite_code
+  FROM collection),
+invites AS (
+  SELECT request['invite_code'] AS invite_code,
+         arg_max(CASE WHEN json_valid(body) THEN json_extract_string(body, '$.guild.id') END, fetched_at) AS guild_id
+  FROM landed_pages WHERE endpoint = 'discord_invite' AND http_status = 200 GROUP BY 1),
+guilds AS (
+  SELECT request['guild_id'] AS guild_id,
+         arg_max(CASE WHEN json_valid(body)
+                      THEN TRY_CAST(json_extract_string(body, '$.approximate_member_count') AS BIGINT) END,
+                 fetched_at) AS member_count
+  FROM landed_pages WHERE endpoint = 'discord_guild' AND http_status = 200 GROUP BY 1)
+SELECT c.opensea_slug, c.invite_code, i.guild_id, g.member_count
+FROM c LEFT JOIN invites i ON i.invite_code = c.invite_code LEFT JOIN guilds g ON g.guild_id = i.guild_id
+"""

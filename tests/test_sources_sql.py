@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from conftest import assert_same
 
+from ledgerline.operators import quality as q
 from ledgerline.sources import chain as c
+from ledgerline.sources import feeds as f
 from ledgerline.sources import marketplace as m
 from ledgerline.sources import social as s
 
@@ -29,6 +31,13 @@ CASES = [
     (c.src_erc20_transfers_job, c.SRC_ERC20_TRANSFERS_SQL),
     (c.norm_chain_names_job, c.NORM_CHAIN_NAMES_SQL),
     (c.filter_supported_chain_job, c.FILTER_SUPPORTED_CHAIN_SQL),
+    (s.src_active_wallets_job, s.SRC_ACTIVE_WALLETS_SQL),
+    (s.src_discord_members_job, s.SRC_DISCORD_MEMBERS_SQL),
+    (m.join_contract_collections_job, m.JOIN_CONTRACT_COLLECTIONS_SQL),
+    (q.dedupe_first_job, q.DEDUPE_FIRST_SQL),
+    (f.limit_pages_job, f.LIMIT_PAGES_SQL),
+    (f.limit_records_job, f.LIMIT_RECORDS_SQL),
+    (f.norm_timestamps_job, f.NORM_TIMESTAMPS_SQL),
     (s.src_telegram_members_job, s.SRC_TELEGRAM_MEMBERS_SQL),
 ]
 
