@@ -245,3 +245,65 @@ def write_reset_tables_job(spark: SparkSession, root: str) -> DataFrame:
         reset_tables(tables)
     return union_all([t.read().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
                       for n, t in tables.items()])
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests
+
+_COLLECTION_BATCH_CTE = """
+WITH batch AS (
+  SELECT json_extract_string(body, '$.collection') AS opensea_slug, json_extract_string(body, '$.name') AS name,
+         json_extract_string(body, '$.description') AS description, json_extract_string(body, '$.owner') AS owner,
+         json_extract_string(body, '$.category') AS category,
+         TRY_CAST(json_extract_string(body, '$.is_nsfw') AS BOOLEAN) AS is_nsfw,
+         json_extract_string(body, '$.twitter_username') AS twitter_url,
+         json_extract_string(body, '$.discord_url') AS discord_url,
+         CASE WHEN trim(json_extract_string(body, '$.created_date')) <> ''
+              THEN TRY_CAST(json_extract_string(body, '$.created_date') AS TIMESTAMPTZ) END AS created_date,
+         fetched_at AS updated_at, fetched_at, page_no
+  FROM landed_pages WHERE endpoint = 'collection' AND http_status = 200 AND json_valid(body)
+    AND coalesce(json_extract_string(body, '$.collection'), '') <> ''),
+kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY opensea_slug ORDER BY fetched_at, page_no) AS rn
+                        FROM batch) WHERE rn = 1)
+"""
+
+WRITE_UPSERT_SQL = _COLLECTION_BATCH_CTE + """
+SELECT opensea_slug, name, description, owner, category, is_nsfw, twitter_url, discord_url, created_date
+FROM collection WHERE opensea_slug NOT IN (SELECT opensea_slug FROM kept)
+UNION ALL
+SELECT opensea_slug, name, description, owner, category, is_nsfw, twitter_url, discord_url, created_date FROM kept
+"""
+
+WRITE_STRICT_APPEND_SQL = _COLLECTION_BATCH_CTE + f""",
+failed AS (
+  SELECT (SELECT count(*) FROM batch WHERE opensea_slug IS NULL OR name IS NULL OR description IS NULL
+            OR owner IS NULL OR category IS NULL OR is_nsfw IS NULL OR created_date IS NULL OR updated_at IS NULL
+            OR length(name) > {NAME_MAX_LENGTH}) > 0
+      OR (SELECT count(*) FROM (SELECT opensea_slug FROM batch GROUP BY 1 HAVING count(*) > 1)) > 0
+      OR (SELECT count(*) FROM batch WHERE opensea_slug IN (SELECT opensea_slug FROM collection)) > 0 AS refused)
+SELECT opensea_slug, name, created_date FROM collection
+UNION ALL
+SELECT opensea_slug, name, created_date FROM batch WHERE NOT (SELECT refused FROM failed)
+"""
+
+WRITE_MERGE_COLLECTION_SQL = """
+WITH pages AS (
+  SELECT request['collection_slug'] AS collection_slug, fetched_at, page_no,
+         json_extract(body, '$.contracts[*]') AS arr FROM landed_pages
+  WHERE endpoint = 'collection' AND http_status = 200 AND json_valid(body)
+    AND coalesce(json_extract_string(body, '$.collection'), '') <> ''),
+items AS (SELECT collection_slug, fetched_at, page_no, unnest(range(len(arr))) AS pos, unnest(arr) AS e FROM pages),
+c AS (SELECT collection_slug, json_extract_string(e, '$.address') AS contract_address,
+             json_extract_string(e, '$.chain') AS chain, fetched_at, page_no, pos FROM items)
+SELECT collection_slug, contract_address, chain FROM (
+  SELECT *, row_number() OVER (PARTITION BY contract_address, chain ORDER BY fetched_at, page_no, pos) AS rn
+  FROM c WHERE contract_address IS NOT NULL AND chain IS NOT NULL) WHERE rn = 1
+"""
+
+WRITE_CLUSTERED_SQL = "SELECT * FROM collection_dynamic"
+
+WRITE_JSON_APPEND_SQL = """
+SELECT opensea_slug, name, description, created_date FROM collection
+UNION ALL
+SELECT opensea_slug, name, description, created_date FROM collection
+"""
