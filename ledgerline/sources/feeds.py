@@ -19,6 +19,7 @@ from ledgerline.functions.text import drop_null_entries, flatten_one_level
 from ledgerline.functions.timeconv import epoch_to_timestamp, iso_to_timestamp, timestamp_to_epoch
 from ledgerline.operators.chains import START, chain_positions
 from ledgerline.operators.quality import dedupe_first
+from ledgerline.session import cut_lineage
 from ledgerline.sources.landed import CURSOR_PATHS, RECORD_PATHS, ok_pages, req, vget
 from ledgerline.tables import read_table
 
@@ -38,8 +39,12 @@ def feed_pages(pages: DataFrame, endpoint: str) -> DataFrame:
 
 
 def chained_pages(pages: DataFrame, endpoint: str, budget: int | None = None) -> DataFrame:
-    """Pages of each feed in crawl order, with ``page`` (1-based) and the parsed body ``v``."""
-    nodes = feed_pages(pages, endpoint)
+    """Pages of each feed in crawl order, with ``page`` (1-based) and the parsed body ``v``.
+
+    The de-duplicated pages are materialised once, so the landed pages are scanned and
+    parsed a single time however many rounds the chain walk takes.
+    """
+    nodes = cut_lineage(feed_pages(pages, endpoint))
     order = chain_positions(nodes.select("collection_slug", "node", "next"), ["collection_slug"], budget)
     taken = nodes.join(order, ["collection_slug", "node"])
     return taken.withColumn("v", F.try_parse_json("body"))

@@ -139,3 +139,28 @@ def scan_pages(pages: DataFrame) -> DataFrame:
 
 def src_pages_job(spark: SparkSession, root: str) -> DataFrame:
     return scan_pages(read_table(spark, root, "landed_pages"))
+
+
+# Reference SQL (DuckDB), used by the tests
+
+SRC_PAGES_SQL = """
+WITH t AS (SELECT *, json_valid(body) AS ok, request['cursor'] AS request_cursor FROM landed_pages),
+c AS (
+  SELECT endpoint, fetched_at, page_no, http_status, request_cursor,
+         nullif(CASE WHEN NOT ok THEN NULL
+                     WHEN endpoint IN ('nfts', 'listings', 'market_events') THEN json_extract_string(body, '$.next')
+                     WHEN endpoint = 'sales' THEN json_extract_string(body, '$.pageKey')
+                     WHEN endpoint = 'transfers' THEN json_extract_string(body, '$.result.pageKey') END, '')
+             AS next_cursor,
+         CASE WHEN ok THEN CASE endpoint WHEN 'nfts' THEN '$.nfts' WHEN 'listings' THEN '$.listings'
+                                         WHEN 'market_events' THEN '$.asset_events' WHEN 'sales' THEN '$.nftSales'
+                                         WHEN 'transfers' THEN '$.result.transfers' WHEN 'erc20' THEN '$.result' END
+         END AS list_path, body
+  FROM t)
+SELECT endpoint, fetched_at, page_no, http_status, request_cursor, next_cursor,
+       CAST(CASE WHEN list_path IS NOT NULL AND json_type(body, list_path) = 'ARRAY'
+                 THEN json_array_length(body, list_path) END AS INTEGER) AS record_count,
+       next_cursor IS NULL OR coalesce(CASE WHEN list_path IS NOT NULL AND json_type(body, list_path) = 'ARRAY'
+                                            THEN json_array_length(body, list_path) END = 0, false) AS is_last
+FROM c
+"""

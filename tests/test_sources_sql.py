@@ -8,6 +8,7 @@ from conftest import assert_same
 from ledgerline.operators import quality as q
 from ledgerline.sources import chain as c
 from ledgerline.sources import feeds as f
+from ledgerline.sources import landed as lp
 from ledgerline.sources import marketplace as m
 from ledgerline.sources import social as s
 
@@ -38,6 +39,7 @@ CASES = [
     (f.limit_pages_job, f.LIMIT_PAGES_SQL),
     (f.limit_records_job, f.LIMIT_RECORDS_SQL),
     (f.norm_timestamps_job, f.NORM_TIMESTAMPS_SQL),
+    (lp.src_pages_job, lp.SRC_PAGES_SQL),
     (s.src_telegram_members_job, s.SRC_TELEGRAM_MEMBERS_SQL),
 ]
 
