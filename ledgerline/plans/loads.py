@@ -68,7 +68,8 @@ def onboard(tables: dict[str, StoredTable], rejects: StoredTable, pages: DataFra
             games: DataFrame) -> None:
     """Loads every landed collection and its children, parent first; rejects keep their reason."""
     collections = src_collections(pages, games)
-    insert_ignore(tables["collection"], collection_batch(pages, games), ["opensea_slug"], ["fetched_at", "page_no"])
+    insert_ignore(tables["collection"], collections.rows.withColumn("updated_at", F.col("fetched_at")),
+                  ["opensea_slug"], ["fetched_at", "page_no"])
     named = pages.where(F.col("endpoint") != "collection").unionByName(
         pages.where((F.col("endpoint") == "collection")
                     & (F.coalesce(F.get_json_object("body", "$.collection"), F.lit("")) != "")))
@@ -92,7 +93,8 @@ def refresh(collections: StoredTable, tokens: StoredTable, events: StoredTable,
             blocks: DataFrame, games: DataFrame, num_pages: int = TOKEN_PAGE_BUDGET) -> None:
     """Merge collections, load the first ``num_pages`` token pages of each feed, sync events forward."""
     upsert(collections, collection_batch(pages, games), ["opensea_slug"], ["fetched_at", "page_no"])
-    first_pages = limit_pages(pages, num_pages).select(*token_fields(), "page", "pos")
+    first_pages = (limit_pages(pages, num_pages).select(*token_fields(), "page", "pos")
+                   .where(F.col("collection_slug").isNotNull()))
     insert_ignore(tokens, first_pages, PRIMARY_KEYS["nft"], ["page", "pos"])
     sync_forward(events, union_event_log(pages, blocks).rows)
 
