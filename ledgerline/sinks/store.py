@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -92,3 +92,64 @@ class StoredTable:
         found = self.snapshots()
         number = (found[-1] if found else 0) + 1
         self._shaped(rows).write.mode("errorifexists").option("compression", "zstd").parquet(self._snapshot_path(number))
+
+
+GENERATION = re.compile(r"^g=(\d+)$")
+SHARD = re.compile(r"^shard=(-?\d+)$")
+
+
+class ShardedTable:
+    """A stored table split into shards that are republished one by one.
+
+    Each write is a new generation folder ``g=<n>`` holding only the shards it
+    replaces (``shard=<s>``). A shard's current rows are those of the newest
+    generation that holds it, so a micro-batch that touches a few shards rewrites
+    only those, and nothing is deleted. Readers can ask for some shards only.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def layout(self) -> dict[int, int]:
+        """Shard -> newest finished generation holding it."""
+        if not exists(self.spark, self.path):
+            return {}
+        fs, jpath = _fs(self.spark, self.path)
+        current: dict[int, int] = {}
+        for gen_status in fs.listStatus(jpath):
+            gen = GENERATION.match(gen_status.getPath().getName())
+            if not (gen_status.isDirectory() and gen and exists(self.spark, f"{gen_status.getPath()}/_SUCCESS")):
+                continue
+            for shard_status in fs.listStatus(gen_status.getPath()):
+                shard = SHARD.match(shard_status.getPath().getName())
+                if shard_status.isDirectory() and shard:
+                    s, g = int(shard.group(1)), int(gen.group(1))
+                    current[s] = max(current.get(s, -1), g)
+        return current
+
+    def read(self, shards: list[int] | None = None) -> DataFrame:
+        current = self.layout()
+        wanted = current.keys() if shards is None else [s for s in shards if s in current]
+        paths = [f"{self.path}/g={current[s]}/shard={s}" for s in sorted(wanted)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def replace(self, rows: DataFrame, shard: Column, touched: list[int]) -> None:
+        """Publishes new rows for the ``touched`` shards (rows must lie in them)."""
+        current = self.layout()
+        gens = [g for g in current.values()]
+        number = (max(gens) if gens else 0) + 1
+        target = f"{self.path}/g={number}"
+        shaped = rows.select(*[(rows[f.name] if f.name in rows.columns else F.lit(None)).cast(f.dataType)
+                               .alias(f.name) for f in self.schema.fields], shard.cast("int").alias("shard"))
+        shaped.write.mode("errorifexists").option("compression", "zstd").partitionBy("shard").parquet(target)
+        fs, _ = _fs(self.spark, target)
+        jvm = self.spark.sparkContext._jvm
+        for s in touched:
+            folder = f"{target}/shard={s}"
+            if not exists(self.spark, folder):
+                # A shard left with no rows still needs a folder so older generations stop counting.
+                fs.mkdirs(jvm.org.apache.hadoop.fs.Path(folder))
