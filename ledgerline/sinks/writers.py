@@ -22,7 +22,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import join_game_tag
 from ledgerline.operators.quality import NAME_MAX_LENGTH, REQUIRED, dedupe_first
 from ledgerline.session import cut_lineage, fresh_dir
 from ledgerline.sinks.store import StoredTable, exists
