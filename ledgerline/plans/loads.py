@@ -45,7 +45,7 @@ def sync_forward(events: StoredTable, new: DataFrame) -> DataFrame:
     """Inserts new events at or after their collection's mark; returns the inserted rows."""
     marks = latest_event(events.read()).withColumnRenamed("event_timestamp", "mark")
     due = new.join(marks, "collection_slug").where(F.col("event_timestamp") >= F.col("mark")).drop("mark")
-    return insert_ignore(events, due, EVENT_KEY, ARRIVAL_ORDER)
+    return insert_ignore(events, due, EVENT_KEY, ARRIVAL_ORDER, time_key="event_timestamp")
 
 
 def sync_backfill(events: StoredTable, collections: DataFrame, new: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def sync_backfill(events: StoredTable, collections: DataFrame, new: DataFrame) -
            .where((F.col("event_timestamp") >= F.col("created_date"))
                   & (F.col("earliest").isNull() | (F.col("event_timestamp") <= F.col("earliest"))))
            .drop("created_date", "earliest"))
-    return insert_ignore(events, due, EVENT_KEY, ARRIVAL_ORDER)
+    return insert_ignore(events, due, EVENT_KEY, ARRIVAL_ORDER, time_key="event_timestamp")
 
 
 def table_counts(tables: dict[str, StoredTable]) -> DataFrame:
@@ -80,7 +80,7 @@ def onboard(tables: dict[str, StoredTable], rejects: StoredTable, pages: DataFra
     listings = src_listings(pages)
     insert_ignore(tables["nft_listings"], listings.rows, PRIMARY_KEYS["nft_listings"], ARRIVAL)
     log = union_event_log(pages, blocks)
-    insert_ignore(tables["nft_events"], log.rows, EVENT_KEY, ARRIVAL_ORDER)
+    insert_ignore(tables["nft_events"], log.rows, EVENT_KEY, ARRIVAL_ORDER, time_key="event_timestamp")
     erc20 = src_erc20_transfers(pages)
     insert_ignore(tables["erc20_transfers"], erc20.rows, PRIMARY_KEYS["erc20_transfers"], ARRIVAL)
     found = [collections.rejects, tokens.rejects, listings.rejects, log.rejects, erc20.rejects]

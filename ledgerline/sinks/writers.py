@@ -46,15 +46,25 @@ def stored(spark: SparkSession, name: str, path: str | None = None, base: str |
 
 
 def insert_ignore(table: StoredTable, batch: DataFrame, keys: list[str],
-                  order: list[str] | None = None) -> DataFrame:
+                  order: list[str] | None = None, time_key: str | None = None) -> DataFrame:
     """Appends batch rows whose key is not stored; returns the rows it inserted.
 
     The inserted rows are materialised once (reliable checkpoint) so that the
     append and the returned rows agree, and the stored side of the anti-join is
-    read before the append.
+    read before the append. When the key holds a time column (``time_key``), only
+    stored rows inside the batch's time range can clash, so the stored side is
+    filtered to it and the scan skips the rest (partitions, row groups).
     """
     first = dedupe_first(batch, keys, order or ARRIVAL)
-    new = first.join(table.read().select(*keys), keys, "left_anti")
+    stored_keys = table.read().select(*keys)
+    if time_key is not None:
+        first = cut_lineage(first)
+        lo, hi = first.agg(F.min(time_key), F.max(time_key)).first()
+        if lo is None:
+            stored_keys = stored_keys.limit(0)
+        else:
+            stored_keys = stored_keys.where(F.col(time_key).between(F.lit(lo), F.lit(hi)))
+    new = first.join(stored_keys, keys, "left_anti")
     new = cut_lineage(conform(new, table.name, keep=[c for c in (order or ARRIVAL) if c in new.columns]))
     table.append(new)
     return new
@@ -145,7 +155,8 @@ def write_clustered(rows: DataFrame, path: str, by: list[str], partitions: int |
     Range bounds come from a sample, so a hot leading key is split on the next
     column instead of landing in one task.
     """
-    n = partitions or rows.sparkSession.sparkContext.defaultParallelism
+    # As many output files as the scan has input splits (spark.sql.files.maxPartitionBytes).
+    n = partitions or max(rows.rdd.getNumPartitions(), 1)
     (rows.repartitionByRange(n, *by).sortWithinPartitions(*by)
      .write.mode("errorifexists").option("compression", "zstd").parquet(path))
 
