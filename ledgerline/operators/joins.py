@@ -5,8 +5,9 @@
 * Block time: equi-join on (chain, block_number); repeated block rows are collapsed
   first so they never multiply events.
 * As-of block: the last block at or before a time. Blocks and probes are bucketed
-  by day; a probe finds its answer inside its own day or, failing that, in the last
-  block of the latest earlier day that has one, so no task sees a whole chain.
+  by hour; a probe finds its answer inside its own hour or, failing that, in the
+  last block of the latest earlier hour that has one, so no task sees a whole chain
+  or a whole day of probes.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerline.tables import read_table
 
 BROADCAST_ROW_LIMIT = 10_000
-DAY_MICROS = 86_400_000_000
+HOUR_MICROS = 3_600_000_000
 
 
 def join_game_tag(slugs: DataFrame, games: DataFrame, slug_col: str = "collection_slug") -> DataFrame:
@@ -58,8 +59,8 @@ def join_block_time(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     return rows.join(b, on=["chain", "block_number"], how="left")
 
 
-def _day(col):
-    return F.floor(F.unix_micros(col) / F.lit(DAY_MICROS)).cast("long")
+def _hour(col):
+    return F.floor(F.unix_micros(col) / F.lit(HOUR_MICROS)).cast("long")
 
 
 def block_asof(probes: DataFrame, blocks: DataFrame, chain: str = "eth-mainnet",
@@ -67,31 +68,33 @@ def block_asof(probes: DataFrame, blocks: DataFrame, chain: str = "eth-mainnet",
     """For each probe time: the largest block with block_time <= probe on ``chain``.
 
     Block times rise with block number within a chain, so the last block at or
-    before a time is also the largest. Work per day: the answer comes from the
-    probe's own day, else from the latest earlier day with a block (a small
-    per-day summary carried forward with a window over days).
+    before a time is also the largest. Work per hour: the answer comes from the
+    probe's own hour, else from the latest earlier hour with a block (a small
+    per-hour summary carried forward with a window over hours).
     """
     b = distinct_blocks(blocks).where(F.col("chain") == F.lit(chain)).select(
-        "block_number", "block_time", _day(F.col("block_time")).alias("day"))
+        "block_number", "block_time", _hour(F.col("block_time")).alias("hour"))
     p = probes.select(F.col(time_col).alias("probe_time")).distinct().withColumn(
-        "day", _day(F.col("probe_time")))
-    # Union probes with blocks per day; a block sorts before a probe of the same time.
-    rows = (b.select("day", F.col("block_time").alias("t"), F.lit(0).alias("kind"),
+        "hour", _hour(F.col("probe_time")))
+    # Union probes with blocks per hour; a block sorts before a probe of the same time.
+    rows = (b.select("hour", F.col("block_time").alias("t"), F.lit(0).alias("kind"),
                      F.struct("block_time", "block_number").alias("blk"), F.lit(None).cast("timestamp").alias("probe_time"))
-            .unionByName(p.select("day", F.col("probe_time").alias("t"), F.lit(1).alias("kind"),
+            .unionByName(p.select("hour", F.col("probe_time").alias("t"), F.lit(1).alias("kind"),
                                   F.lit(None).cast("struct<block_time:timestamp,block_number:bigint>").alias("blk"),
                                   "probe_time")))
-    w = (Window.partitionBy("day").orderBy("t", "kind", F.col("blk.block_number"))
+    w = (Window.partitionBy("hour").orderBy("t", "kind", F.col("blk.block_number"))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    within = rows.select("day", "kind", "probe_time", F.last("blk", ignorenulls=True).over(w).alias("blk"))
+    within = rows.select("hour", "kind", "probe_time", F.last("blk", ignorenulls=True).over(w).alias("blk"))
     within = within.where(F.col("kind") == 1)
-    last_of_day = b.groupBy("day").agg(F.max_by(F.struct("block_time", "block_number"), "block_number").alias("blk"))
-    days = p.select("day").distinct().unionByName(last_of_day.select("day")).distinct()
-    wd = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    # The per-day summary has one row per calendar day, so this global window is tiny.
-    carry = (days.join(last_of_day, "day", "left")
-             .select("day", F.last("blk", ignorenulls=True).over(wd).alias("carry")))
-    out = within.join(carry, "day", "left")
+    last_of_hour = b.groupBy("hour").agg(
+        F.max_by(F.struct("block_time", "block_number"), "block_number").alias("blk"))
+    hours = p.select("hour").distinct().unionByName(last_of_hour.select("hour")).distinct()
+    wh = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    # The summary has one row per hour of history (under 9,000 a year), so this
+    # global window stays small however many probes and blocks there are.
+    carry = (hours.join(last_of_hour, "hour", "left")
+             .select("hour", F.last("blk", ignorenulls=True).over(wh).alias("carry")))
+    out = within.join(carry, "hour", "left")
     best = F.coalesce(F.col("blk"), F.col("carry"))
     return out.select("probe_time", best["block_number"].alias("block_number"),
                       best["block_time"].alias("block_time"))
