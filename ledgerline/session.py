@@ -1,14 +1,15 @@
 """Spark session helpers: UTC everywhere and a shared work folder for stored tables.
 
 All jobs read and write instants in UTC. Stored tables, streaming checkpoints and
-lineage cuts live under the folder that the cluster names in ``spark.checkpoint.dir``;
-a local fallback is created only when that setting is absent (tests, laptops).
+lineage cuts live under the folder that the cluster names in ``spark.checkpoint.dir``.
+Without that setting they go to a new folder on Hadoop's default file system, which
+every machine of a cluster shares.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,18 +48,21 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for stored tables and checkpoints.
 
-    Read from ``spark.checkpoint.dir``. When the session has none (a local run), a
-    fresh folder is made once and recorded in the session so later calls agree.
+    Read from ``spark.checkpoint.dir``. When the session has none, a fresh folder on
+    Hadoop's default file system is named once and recorded in the session, so later
+    calls agree. A cluster whose default file system is each machine's own disk has no
+    shared place to fall back on and must name one.
     """
-    root = spark.conf.get(WORK_DIR_CONF, None)
+    context = spark.sparkContext
+    root = spark.conf.get(WORK_DIR_CONF, None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="ledgerline-")
+        path = context._jvm.org.apache.hadoop.fs.Path(f"/tmp/ledgerline-{uuid.uuid4().hex[:12]}")
+        root = path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(path).toString()
+        if root.startswith("file:") and re.fullmatch(r"local(\[.*\])?", context.master) is None:
+            raise ValueError(f"set {WORK_DIR_CONF} to a folder that all executors share")
         spark.conf.set(WORK_DIR_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 
@@ -72,3 +76,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame reliably (survives executor loss) and drop its lineage."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """The same rows read back from a Parquet table in the work folder.
+
+    Cuts lineage like a checkpoint, but compressed and read by column. The table stays
+    in the work folder, as checkpoints do, until whoever owns that folder clears it.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
