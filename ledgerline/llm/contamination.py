@@ -20,14 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bytetext
+from ledgerline.llm import bytetext, filters
 from ledgerline.llm.skew import with_facts
 from ledgerline.session import saved
 from ledgerline.tables import read_table
 
 WINDOW = 10
-#: Bits of a hash that choose its place in the filter, which takes 2 MB.
-FILTER_BITS = 24
 
 WINDOWS = "array<struct<start int, words int, print long, window long>>"
 
@@ -42,11 +40,6 @@ def windows(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     return least, bytetext.gram_hashes(hashes, words)
 
 
-def _place(prints: np.ndarray) -> np.ndarray:
-    # A least hash has small values; mixing spreads them over the filter.
-    return (bytetext.mix(prints) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-
-
 def _row_windows(texts: pa.Array, lengths: list[int], passes: np.ndarray | None, whole: int | None) -> pa.Array:
     """The windows of each text, those of ``lengths`` words that pass the filter.
 
@@ -65,7 +58,7 @@ def _row_windows(texts: pa.Array, lengths: list[int], passes: np.ndarray | None,
             if whole is not None and words < whole:
                 fits &= counts[rows[:len(prints)]] == words
             if passes is not None:
-                fits &= passes[_place(prints)]
+                fits &= passes[filters.places(prints)]
             at = np.flatnonzero(fits)
             found.append((rows[at], at - before[rows[at]], np.full(len(at), words), prints[at].view(np.int64), of_window[at].view(np.int64)))
         row, start, words, prints, of_window = map(np.concatenate, zip(*found)) if found else [np.zeros(0, np.int64)] * 5
@@ -80,29 +73,14 @@ FOUND = pa.struct([("start", pa.int32()), ("words", pa.int32()), ("print", pa.in
 
 
 def _windows_of(text: Column, lengths: list[int], passes: np.ndarray | None = None, whole: int | None = None) -> Column:
-    packed = None if passes is None else np.packbits(passes)
-
     @F.arrow_udf(f"n_words long, found {WINDOWS}")
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = None if packed is None else np.unpackbits(packed).astype(bool)
+        table = None if passes is None else filters.opened(passes)
         for texts in batches:
             yield _row_windows(texts, lengths, table, whole)
     return find(text)
 
 
-def _filter(items: DataFrame) -> np.ndarray:
-    """The filter over all fingerprints, put together from at most one row per 64 of its bits."""
-    @F.arrow_udf("int")
-    def place(prints: pa.Array) -> pa.Array:
-        return pa.array(_place(prints.to_numpy(zero_copy_only=False).view(np.uint64)), pa.int32())
-
-    at = items.select(place("print").alias("at"))
-    cells = at.groupBy(F.shiftright("at", 6).alias("cell")).agg(F.bit_or(F.expr("shiftleft(1L, at & 63)")).alias("bits")).toArrow()
-    table = np.zeros(2**FILTER_BITS // 64, np.uint64)
-    table[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
-    return np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool)
-
-
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", item: str = "item_id",
                        item_text: str = "text", window: int = WINDOW) -> DataFrame:
     """The documents with ``n_words``, ``hits`` and ``items``, which replace columns of these names.
@@ -116,7 +94,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id"
     items = saved(benchmark.select(benchmark[item].cast("string").alias("item"), _windows_of(benchmark[item_text], [], whole=window).alias("w"))
                   .select("item", F.inline("w.found")), "benchmark-windows")
     lengths = [r[0] for r in items.select("words").distinct().collect()]  # at most ``window`` numbers
-    rows = saved(docs.select(docs[id].alias("id"), F.monotonically_increasing_id().alias("row"), _windows_of(docs[text], lengths, _filter(items)).alias("w"))
+    rows = saved(docs.select(docs[id].alias("id"), F.monotonically_increasing_id().alias("row"), _windows_of(docs[text], lengths, filters.filter_of(items.select(F.col("print").alias("key")))).alias("w"))
                  .select("id", "row", "w.*"), "document-windows")
     key = F.xxhash64("words", "print", "window").alias("key")
     found = rows.select("row", F.inline("found")).select("row", "start", "words", key)
