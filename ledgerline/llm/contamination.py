@@ -83,13 +83,12 @@ def _windows_of(text: Column, lengths: list[int], passes: np.ndarray | None = No
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", item: str = "item_id",
                        item_text: str = "text", window: int = WINDOW) -> DataFrame:
-    """The documents with ``n_words``, ``hits`` and ``items``, which replace columns of these names.
+    """One row per document: its ``id``, ``n_words``, ``hits`` and ``items``.
 
     ``hits`` are the stretches of words (``start`` and ``end``, in order and apart) that lie
     in a benchmark window; ``items`` are the ids of the items concerned, as sorted text.
     Words are digits, ASCII letters in either case, and all of non-ASCII text. NULL has no
     words; repeated rows stay; items without an id count as hits but are not listed.
-    Only ``id`` and these columns are returned.
     """
     items = saved(benchmark.select(benchmark[item].cast("string").alias("item"), _windows_of(benchmark[item_text], [], whole=window).alias("w"))
                   .select("item", F.inline("w.found")), "benchmark-windows")
@@ -109,6 +108,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id"
         F.col("id").alias(id), "n_words", F.coalesce("hits", none).alias("hits"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id") -> DataFrame:
+    """The documents without a benchmark passage, with their columns as they were; told apart by ``id``."""
+    going = saved(find_contamination(docs, benchmark, id).where(F.size("hits") > 0).select(F.col(id).alias("_going")), "contaminated")
+    return docs.join(going, docs[id].eqNullSafe(going["_going"]), "left_anti")
+
+
 def _joined(hits: Column) -> Column:
     """Sorted stretches with those that touch or overlap made one."""
     def add(done: Column, x: Column) -> Column:

@@ -20,14 +20,13 @@ from ledgerline.session import saved
 
 
 def neighbours(rows: DataFrame, reach: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of different ``row`` numbers that share a ``key``, at most ``reach`` apart in order.
+    """Pairs (``a``, ``b``) that share a ``key``, ``a_key``, and stand at most ``reach`` apart in order.
 
-    ``rows`` holds whole numbers: ``key``, ``row``, and any further columns, which the pairs
-    carry as ``a_<name>`` and ``b_<name>``. Within a key rows stand in order of ``row``.
-    Should be a stored table, as it is read twice.
+    ``rows`` holds whole numbers: ``key``, ``row`` and maybe ``label``. Within a key rows
+    stand in order of ``row``. Rows with one label are not paired; without labels, only
+    equal rows are not. Should be a stored table, as it is read twice.
     """
-    carried = [c for c in rows.columns if c not in ("key", "row")]
-    names = ["key", "row", *carried]
+    names = [c for c in ("key", "row", "label") if c in rows.columns]
     kinds = dict(rows.dtypes)
     schema = "border boolean, " + ", ".join(f"{side}_{c} {kinds[c]}" for side in "ab" for c in names)
 
@@ -49,20 +48,20 @@ def neighbours(rows: DataFrame, reach: int) -> DataFrame:
             for k in range(1, reach + 1):
                 first = max(kept, k)  # pairs among the kept rows are out already
                 b = np.arange(first, len(both[0]))
-                b = b[(both[0][b] == both[0][b - k]) & (both[1][b] != both[1][b - k])]
+                b = b[(both[0][b] == both[0][b - k]) & (both[-1][b] != both[-1][b - k])]
                 if len(b):
                     yield out(False, [x[b - k] for x in both], [x[b] for x in both])
             last = [x[-reach:] for x in both]
         if last is not None:
             yield out(True, last, last)
 
-    order = ["key", "row", *carried]
+    order = ["key", "row"]
     found = saved(rows.select(*names).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pair, schema), "neighbours")
     # A key that goes on in the next task: the rows on both sides of each border meet here.
     border = found.where("border").select(*[F.col(f"a_{c}").alias(c) for c in names]).distinct()
     across = border.repartition("key").sortWithinPartitions(*order).mapInArrow(pair, schema)
     pairs = found.where("not border").unionByName(across.where("not border"))
-    return pairs.select(F.col("a_row").alias("a"), F.col("b_row").alias("b"), "a_key", *[f"{side}_{c}" for side in "ab" for c in carried])
+    return pairs.select(F.col("a_row").alias("a"), F.col("b_row").alias("b"), "a_key")
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ coordinates and has a rank; a text's mark at a coordinate is the dart of least r
 its strips. Two texts agree at a coordinate as often as their weights overlap. A text needs
 only the darts of its lowest ranks, so sketching costs little more than reading it.
 
-Bands of marks are joined to find candidates: rows that share a band are paired with the
-nearest few in order, never all with all. Marks decide clear cases, the shingles of both
-texts decide the others, and linked texts form classes. Exact copies stand for one text.
+Bands of marks are joined to find candidates, never all with all: first each row with the
+one before it in its band, then, for as long as that finds links, with more of those that
+are not yet in its class. Marks decide clear cases, the shingles of both texts decide the
+others, and linked texts form classes. Exact copies stand for one text.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ SIMILARITY = 0.8
 MARKS = 256
 #: Marks in a band. Of pairs at the least similarity, 99.7 % share one of the 32 bands.
 BAND = 8
-#: Partners before each row of a band.
-REACH = 8
+#: Partners of other classes before each row of a band, once the first links are known.
+REACH = 32
 #: Shares of equal marks, four standard deviations off, from which a pair is clear.
 CLEAR = (0.7, 0.9)
 
@@ -149,6 +150,22 @@ def overlap(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
+def similar(pairs: DataFrame, rows: DataFrame, docs: DataFrame, text: str, similarity: float) -> DataFrame:
+    """The pairs (``a``, ``b``) of row numbers whose texts are similar enough."""
+    of = lambda side: rows.select(F.col("row").alias(side), F.col("marks").alias(f"{side}_marks"), F.col("text_key").alias(f"{side}_key"))
+    likely = saved(pairs.join(of("a"), "a").join(of("b"), "b").withColumn("equal", equal_marks("a_marks", "b_marks"))
+                   .where(F.col("equal") >= CLEAR[0] - SIMILARITY + similarity).select("a", "b", "a_key", "b_key", "equal"), "likely-pairs")
+    clear = F.col("equal") >= CLEAR[1] - SIMILARITY + similarity
+    unsure = likely.where(~clear)
+    wanted = unsure.select(F.col("a_key").alias("key")).unionByName(unsure.select(F.col("b_key").alias("key"))).distinct()
+    own = docs.select(F.md5(docs[text]).alias("key"), docs[text].alias("text"))
+    own = own.where(filters.maybe_in(F.xxhash64("key"), filters.filter_of(wanted.select(F.xxhash64("key").alias("key")))))
+    known = saved(own.groupBy("key").agg(F.first("text").alias("text")).join(wanted, "key"), "compared-texts")
+    of = lambda side: known.select(F.col("key").alias(f"{side}_key"), F.col("text").alias(f"{side}_text"))
+    sure = unsure.join(of("a"), "a_key").join(of("b"), "b_key").where(overlap("a_text", "b_text") >= similarity)
+    return saved(likely.where(clear).select("a", "b").unionByName(sure.select("a", "b")), "similar-pairs")
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: its ``id``, ``class_id``, the class's ``members``, and whether it is the one to keep.
 
@@ -157,30 +174,46 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", sim
     id. Case does not count. Texts without words are alike only if equal, and NULL is like
     nothing. Repeated rows are copies of each other.
     """
+    own = docs.select(docs[id].alias("id"), docs[text].alias("text"))
+    return _classes(own, similarity).select(F.col("id").alias(id), "class_id", "members", "keep")
+
+
+def _classes(docs: DataFrame, similarity: float) -> DataFrame:
+    text = "text"
     key = F.coalesce(F.md5(docs[text]), F.concat(F.lit("row "), F.monotonically_increasing_id()))
-    rows = saved(docs.select(docs[id].alias("id"), F.monotonically_increasing_id().alias("row"), key.alias("text_key"), sketched(docs[text]).alias("s"))
+    rows = saved(docs.select("id", F.monotonically_increasing_id().alias("row"), key.alias("text_key"), sketched(docs[text]).alias("s"))
                  .select("id", "row", "text_key", "s.*"), "sketches")
     texts = saved(rows.groupBy("text_key").agg(F.min("row").alias("row"), F.count("*").alias("copies")), "distinct-texts")
     bands = saved(rows.join(texts.select("row"), "row").select(F.explode("bands").alias("key"), "row"), "bands")
-    pairs = neighbours(bands, REACH).select("a", "b").distinct()
-    of = lambda side: rows.select(F.col("row").alias(side), F.col("marks").alias(f"{side}_marks"), F.col("text_key").alias(f"{side}_key"))
-    likely = saved(pairs.join(of("a"), "a").join(of("b"), "b").withColumn("equal", equal_marks("a_marks", "b_marks"))
-                   .where(F.col("equal") >= CLEAR[0] - SIMILARITY + similarity).select("a", "b", "a_key", "b_key", "equal"), "likely-pairs")
-    clear = F.col("equal") >= CLEAR[1] - SIMILARITY + similarity
-    unsure = likely.where(~clear)
-    wanted = unsure.select(F.col("a_key").alias("key")).unionByName(unsure.select(F.col("b_key").alias("key"))).distinct()
-    own = docs.select(F.md5(docs[text]).alias("key"), docs[text].alias("text"))
-    own = own.where(filters.maybe_in(F.xxhash64("key"), filters.filter_of(wanted.select(F.xxhash64("key").alias("key")))))
-    known = saved(own.groupBy("key").agg(F.first("text").alias("text")).join(wanted, "key"), "compared-texts")
-    of = lambda side: known.select(F.col("key").alias(f"{side}_key"), F.col("text").alias(f"{side}_text"))
-    sure = unsure.join(of("a"), "a_key").join(of("b"), "b_key").where(overlap("a_text", "b_text") >= similarity)
-    labels = components(likely.where(clear).select("a", "b").unionByName(sure.select("a", "b")))
+    near = saved(neighbours(bands, 1), "band-pairs")
+    # Every row that shares a band is in a pair with the one before or after it.
+    sharing = saved(near.select(F.col("a_key").alias("key"), F.col("a").alias("row")).unionByName(near.select(F.col("a_key").alias("key"), F.col("b").alias("row"))).distinct(), "shared-bands")
+    tested = near.select("a", "b").distinct()
+    links = similar(tested, rows, docs, text, similarity)
+    labels = components(links)
+    while True:
+        tagged = saved(sharing.join(labels, "row", "left").select("key", "row", F.coalesce("label", "row").alias("label")), "labelled-bands")
+        apart = saved(neighbours(tagged, REACH).select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"), "pairs-apart")
+        more = similar(apart, rows, docs, text, similarity)
+        if more.isEmpty():
+            break
+        tested, links = tested.unionByName(apart), links.unionByName(more)
+        labels = components(links)
 
     facts = saved(texts.join(labels, "row", "left").select("text_key", "copies", F.coalesce("label", "row").alias("label")), "text-classes")
     labelled = saved(with_facts(rows.select("id", "row", "text_key"), facts, "text_key", "copies").select("id", "row", "label"), "classes")
     classes = saved(labelled.groupBy("label").agg(F.count("*").alias("members"), F.min(F.struct("id", "row")).alias("first")), "classes")
     return with_facts(labelled, classes, "label", "members").select(
-        F.col("id").alias(id), F.col("first.id").alias("class_id"), "members", (F.col("row") == F.col("first.row")).alias("keep"))
+        "id", F.col("first.id").alias("class_id"), "members", (F.col("row") == F.col("first.row")).alias("keep"))
+
+
+def keep_one(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents with one left of each class, with their columns as they were.
+
+    Documents are told apart by ``id``. Rows that share one, or have none, stay or go together.
+    """
+    going = saved(near_duplicates(docs, id, text).where("not keep").select(F.col(id).alias("_going")), "duplicates")
+    return docs.join(going, docs[id].eqNullSafe(going["_going"]), "left_anti")
 
 
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
