@@ -102,26 +102,29 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", documents: int = D
 
     The columns are those of ``docs`` and ``dropped_lines``, the numbers of the lines taken
     out, from 0 (it replaces a column of that name). The other lines stay as they were.
-    NULL stays NULL; lines of fewer than three words always stay; so do repeated rows, of
-    which all but the first may lose lines.
+    NULL stays NULL; lines of fewer than three words always stay. Equal texts are treated
+    alike, repeated rows among them; a text is known by a 64-bit hash.
     """
     columns = [c for c in docs.columns if c != "dropped_lines"]
-    rows = saved(docs.select(F.struct(*[docs[c] for c in columns]).alias("own"), docs[text].alias("text"),
-                             F.monotonically_increasing_id().alias("row"), parsed(docs[text]).alias("p")), "parsed-lines")
+    row = F.xxhash64(docs[text]).alias("row")
+    rows = saved(docs.select(row, parsed(docs[text]).alias("p")), "parsed-lines")
     lines = rows.select("row", "p.document", F.inline("p.templates"))
     frequent = saved(lines.groupBy("key").agg(F.count("*").alias("lines")).where(F.col("lines") >= documents).select("key"), "frequent-templates")
     often = saved(lines.where(filters.maybe_in(F.col("key"), filters.filter_of(frequent))), "frequent-lines")
     shared = saved(often.groupBy("key").agg(F.count("*").alias("lines"), F.countDistinct("document").alias("documents"), F.min(F.struct("row", "line")).alias("first"))
                    .where(F.col("documents") >= documents), "recurring-templates")
     recurring = with_facts(often, shared, "key", "lines").where(F.col("first").isNotNull() & (F.struct("row", "line") != F.col("first")))
-    dropped = saved(recurring.groupBy("row").agg(F.array_sort(F.collect_set("line")).alias("dropped")), "dropped-lines")
+    copies = rows.groupBy("row").agg(F.count("*").alias("copies"))
+    dropped = saved(recurring.groupBy("row").agg(F.array_sort(F.collect_set("line")).alias("dropped")).join(copies, "row"), "dropped-lines")
 
+    # Only texts that may lose lines are joined; the others stay where they are.
     changed = filters.maybe_in(F.col("row"), filters.filter_of(dropped.select(F.col("row").alias("key"))))
-    own = rows.select("row", "own", "text", changed.alias("changed"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("dropped", i)), "\n")
-    joined = own.where("changed").join(dropped, "row", "left").select("own", F.when(F.col("dropped").isNull(), F.col("text")).otherwise(kept).alias("text"), "dropped")
-    both = joined.unionByName(own.where("not changed").select("own", "text", F.lit(None).cast("array<int>").alias("dropped")))
-    return both.select(*[F.col("text").alias(c) if c == text else F.col("own")[c].alias(c) for c in columns],
+    own = docs.select(row, F.struct(*[docs[c] for c in columns]).alias("own")).withColumn("changed", changed)
+    joined = with_facts(own.where("changed"), dropped, "row", "copies").select("own", "dropped")
+    both = joined.unionByName(own.where("not changed").select("own", F.lit(None).cast("array<int>").alias("dropped")))
+    body = F.col("own")[text]
+    kept = F.array_join(F.filter(F.split(body, "\n"), lambda x, i: ~F.array_contains("dropped", i)), "\n")
+    return both.select(*[F.when(F.col("dropped").isNull(), body).otherwise(kept).alias(c) if c == text else F.col("own")[c].alias(c) for c in columns],
                        F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped_lines"))
 
 
