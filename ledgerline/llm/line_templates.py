@@ -107,8 +107,8 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", documents: int = D
     """
     columns = [c for c in docs.columns if c != "dropped_lines"]
     row = F.xxhash64(docs[text]).alias("row")
-    rows = saved(docs.select(row, parsed(docs[text]).alias("p")), "parsed-lines")
-    lines = rows.select("row", "p.document", F.inline("p.templates"))
+    rows = saved(docs.select(row, parsed(docs[text]).alias("p")).select("row", "p.*"), "parsed-lines")
+    lines = rows.select("row", "document", F.inline("templates"))
     frequent = saved(lines.groupBy("key").agg(F.count("*").alias("lines")).where(F.col("lines") >= documents).select("key"), "frequent-templates")
     often = saved(lines.where(filters.maybe_in(F.col("key"), filters.filter_of(frequent))), "frequent-lines")
     shared = saved(often.groupBy("key").agg(F.count("*").alias("lines"), F.countDistinct("document").alias("documents"), F.min(F.struct("row", "line")).alias("first"))
