@@ -144,13 +144,29 @@ def encoded(text: Column, vocabulary: str) -> Column:
     return encode(text)
 
 
+def token_ids(text: Column, vocabulary: str) -> Column:
+    """The ids of each text, without offsets; NULL counts as an empty text."""
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = Codec(vocabulary)
+        for texts in batches:
+            found = [pa.nulls(0, pa.list_(pa.int32()))]
+            for _, _, data, bounds in bytetext.pieces(texts):
+                ids, counts = codec.encode(data, bounds)
+                found.append(bytetext.lists(ids.astype(np.int32), counts, pa.int32()))
+            yield pa.concat_arrays(found)
+    return encode(text)
+
+
 def decoded(ids: Column, vocabulary: str) -> Column:
     """The text of each list of ids. Bytes that are no whole character become U+FFFD; NULL stays NULL."""
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec(vocabulary)
         for lists in batches:
-            yield pa.array([None if x is None else codec.decode(np.array(x, np.int64)).tobytes().decode(errors="replace") for x in lists.to_pylist()], pa.string())
+            ids, places, known = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy(), lists.is_valid().to_pylist()
+            yield pa.array([codec.decode(ids[a:b]).tobytes().decode(errors="replace") if ok else None
+                            for a, b, ok in zip(places[:-1], places[1:], known, strict=True)], pa.string())
     return decode(ids)
 
 
