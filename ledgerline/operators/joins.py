@@ -4,50 +4,46 @@
   case-sensitively; no match gives '' for both id and name.
 * Block time: equi-join on (chain, block_number); repeated block rows are collapsed
   first so they never multiply events.
-* As-of block: the last block at or before a time. Blocks and probes are bucketed
-  by hour; a probe finds its answer inside its own hour or, failing that, in the
-  last block of the latest earlier hour that has one, so no task sees a whole chain
-  or a whole day of probes.
+* As-of block: the largest block at or before a time. Blocks and probes are bucketed
+  by hour; a probe's answer comes from its own hour and from a summary of the earlier
+  ones, so no task sees a whole chain or a whole day of probes.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.tables import read_table
 
-BROADCAST_ROW_LIMIT = 10_000
 HOUR_MICROS = 3_600_000_000
 
 
 def join_game_tag(slugs: DataFrame, games: DataFrame, slug_col: str = "collection_slug") -> DataFrame:
     """Adds game_id and game_name to distinct slugs.
 
-    The game list is a small lookup; it is broadcast only after its size is checked.
-    A larger list takes an equi-join on the slug's substrings of each game-id length.
+    A slug's substrings of each length that a game id has are joined with the ids by
+    equality, so a longer game list adds rows to join but no comparison of all with all.
+    An empty game id occurs in every slug.
     """
     distinct = slugs.select(F.col(slug_col).alias("_slug")).distinct()
-    g = games.select("priority", "game_id", "game_name")
-    if g.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
-        cand = distinct.join(F.broadcast(g), F.instr(F.col("_slug"), F.col("game_id")) > 0, "left")
-    else:
-        lengths = [r[0] for r in g.select(F.length("game_id")).distinct().collect() if r[0]]
-        subs = distinct.select("_slug", F.explode(F.array(*[
-            F.transform(F.sequence(F.lit(1), F.greatest(F.length("_slug") - F.lit(k - 1), F.lit(1))),
-                        lambda i, k=k: F.substr(F.col("_slug"), i, F.lit(k)))
-            for k in lengths])).alias("_subs")).select("_slug", F.explode("_subs").alias("_sub")).distinct()
-        cand = (distinct.join(subs.join(g, subs["_sub"] == g["game_id"]).drop("_sub"), "_slug", "left"))
-    tagged = cand.groupBy("_slug").agg(
-        F.min_by(F.struct("game_id", "game_name"), "priority").alias("g"))
-    return tagged.select(
+    ids = games.groupBy("game_id").agg(F.min(F.struct("priority", "game_name")).alias("_game"))
+    lengths = sorted(r[0] for r in ids.select(F.length("game_id")).where("game_id is not null").distinct().collect())
+    parts = F.concat(F.array().cast("array<string>"), *[_substrings(F.col("_slug"), size) for size in lengths])
+    found = distinct.select("_slug", F.explode(F.array_distinct(parts)).alias("game_id")).join(ids, "game_id")
+    tagged = found.groupBy("_slug").agg(F.min(F.struct("_game.priority", "game_id", "_game.game_name")).alias("g"))
+    return distinct.join(tagged, "_slug", "left").select(
         F.col("_slug").alias(slug_col),
         F.coalesce(F.col("g.game_id"), F.lit("")).alias("game_id"),
         F.coalesce(F.col("g.game_name"), F.lit("")).alias("game_name"))
 
 
+def _substrings(text: Column, size: int) -> Column:
+    """All substrings of so many characters; none for a shorter text."""
+    starts = F.sequence(F.lit(1), F.length(text) - size + 1)
+    return F.when(F.length(text) >= size, F.transform(starts, lambda k: F.substr(text, k, F.lit(size)))).otherwise(F.array().cast("array<string>"))
+
+
 def distinct_blocks(blocks: DataFrame) -> DataFrame:
     """One row per (chain, block_number); the block table may repeat rows."""
     return blocks.select("chain", "block_number", "block_time").dropDuplicates(["chain", "block_number"])
@@ -67,10 +63,9 @@ def block_asof(probes: DataFrame, blocks: DataFrame, chain: str = "eth-mainnet",
                time_col: str = "probe_time") -> DataFrame:
     """For each probe time: the largest block with block_time <= probe on ``chain``.
 
-    Block times rise with block number within a chain, so the last block at or
-    before a time is also the largest. Work per hour: the answer comes from the
-    probe's own hour, else from the latest earlier hour with a block (a small
-    per-hour summary carried forward with a window over hours).
+    Work per hour: the answer is the largest block up to the probe in its own hour or,
+    if larger, the largest of all earlier hours (a small per-hour summary carried
+    forward with a window over hours).
     """
     b = distinct_blocks(blocks).where(F.col("chain") == F.lit(chain)).select(
         "block_number", "block_time", _hour(F.col("block_time")).alias("hour"))
@@ -78,24 +73,24 @@ def block_asof(probes: DataFrame, blocks: DataFrame, chain: str = "eth-mainnet",
         "hour", _hour(F.col("probe_time")))
     # Union probes with blocks per hour; a block sorts before a probe of the same time.
     rows = (b.select("hour", F.col("block_time").alias("t"), F.lit(0).alias("kind"),
-                     F.struct("block_time", "block_number").alias("blk"), F.lit(None).cast("timestamp").alias("probe_time"))
+                     F.struct("block_number", "block_time").alias("blk"), F.lit(None).cast("timestamp").alias("probe_time"))
             .unionByName(p.select("hour", F.col("probe_time").alias("t"), F.lit(1).alias("kind"),
-                                  F.lit(None).cast("struct<block_time:timestamp,block_number:bigint>").alias("blk"),
+                                  F.lit(None).cast("struct<block_number:bigint,block_time:timestamp>").alias("blk"),
                                   "probe_time")))
     w = (Window.partitionBy("hour").orderBy("t", "kind", F.col("blk.block_number"))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    within = rows.select("hour", "kind", "probe_time", F.last("blk", ignorenulls=True).over(w).alias("blk"))
+    within = rows.select("hour", "kind", "probe_time", F.max("blk").over(w).alias("blk"))
     within = within.where(F.col("kind") == 1)
     last_of_hour = b.groupBy("hour").agg(
-        F.max_by(F.struct("block_time", "block_number"), "block_number").alias("blk"))
+        F.max(F.struct("block_number", "block_time")).alias("blk"))
     hours = p.select("hour").distinct().unionByName(last_of_hour.select("hour")).distinct()
     wh = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     # The summary has one row per hour of history (under 9,000 a year), so this
     # global window stays small however many probes and blocks there are.
     carry = (hours.join(last_of_hour, "hour", "left")
-             .select("hour", F.last("blk", ignorenulls=True).over(wh).alias("carry")))
+             .select("hour", F.max("blk").over(wh).alias("carry")))
     out = within.join(carry, "hour", "left")
-    best = F.coalesce(F.col("blk"), F.col("carry"))
+    best = F.greatest("blk", "carry")
     return out.select("probe_time", best["block_number"].alias("block_number"),
                       best["block_time"].alias("block_time"))
 
@@ -130,6 +125,3 @@ def join_block_asof_job(spark: SparkSession, root: str) -> DataFrame:
         F.col("event_timestamp").alias("probe_time"))
     return block_asof(probes, read_table(spark, root, "chain_blocks"))
 
-
-def utc(year: int, month: int, day: int, *rest: int) -> dt.datetime:
-    return dt.datetime(year, month, day, *rest, tzinfo=dt.timezone.utc)
