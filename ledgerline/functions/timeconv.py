@@ -9,16 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
 
 def iso_to_timestamp(col: Column) -> Column:
     """ISO-8601 text such as ``2024-01-02T03:04:05Z`` as a timestamp; '' or junk is NULL."""
     return F.when(F.trim(col) != "", col.try_cast("timestamp"))
 
 
-def epoch_to_timestamp(col: Column) -> Column:
-    """Epoch seconds (number or decimal text) as a timestamp."""
-    seconds = col if not isinstance(col, str) else F.col(col)
-    return F.timestamp_seconds(seconds.try_cast("bigint"))
+def epoch_to_timestamp(col: Column | str) -> Column:
+    """Epoch seconds (number or decimal text) as a timestamp; NULL outside the years 1 to 9999."""
+    seconds = (F.col(col) if isinstance(col, str) else col).try_cast("bigint")
+    return F.timestamp_seconds(F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds))
 
 
 def timestamp_to_epoch(col: Column) -> Column:

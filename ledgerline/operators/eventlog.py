@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.quality import dedupe_first
-from ledgerline.sources.chain import src_erc721_transfers, src_erc1155_transfers, src_sales
+from ledgerline.sources.chain import quantity_rejects, src_erc721_transfers, src_erc1155_transfers, src_sales
 from ledgerline.sources.landed import REJECT_COLUMNS, page_rejects
 from ledgerline.tables import PRIMARY_KEYS, conform, read_table
 
@@ -49,7 +49,7 @@ def candidate_events(pages: DataFrame, blocks: DataFrame) -> tuple[DataFrame, Da
     parts = [_with_arrival(sales.rows, SALE),
              _with_arrival(src_erc721_transfers(pages), TRANSFER),
              _with_arrival(src_erc1155_transfers(pages), TRANSFER)]
-    rejects = sales.rejects.unionByName(page_rejects(pages, "transfers"))
+    rejects = sales.rejects.unionByName(page_rejects(pages, "transfers")).unionByName(quantity_rejects(pages))
     return reduce(DataFrame.unionByName, parts), rejects
 
 

@@ -49,12 +49,6 @@ def distinct_blocks(blocks: DataFrame) -> DataFrame:
     return blocks.select("chain", "block_number", "block_time").dropDuplicates(["chain", "block_number"])
 
 
-def join_block_time(rows: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Left-joins ``block_time`` on (chain, block_number)."""
-    b = distinct_blocks(blocks)
-    return rows.join(b, on=["chain", "block_number"], how="left")
-
-
 def _hour(col):
     return F.floor(F.unix_micros(col) / F.lit(HOUR_MICROS)).cast("long")
 

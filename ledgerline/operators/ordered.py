@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_WEEK = 7 * 24 * MICROS_PER_HOUR
 
 
 def time_bucket(ts: Column | str, micros: int = MICROS_PER_HOUR) -> Column:
@@ -60,7 +61,8 @@ def lead_within_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[st
 
     Rows are ordered by ``order`` (which must be a total order within a key and must
     agree with ``bucket``: a later bucket never holds an earlier row). ``has_next``
-    tells a real NULL apart from "no following row".
+    tells a real NULL apart from "no following row". Keys must not be NULL: joined by plain
+    equality, the rows stay partitioned as the window left them.
     """
     keys = list(keys)
     b = "_bucket"
@@ -76,7 +78,7 @@ def lead_within_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[st
     )
     wb = Window.partitionBy(*keys).orderBy(b)
     carry = firsts.select(*keys, b, F.lead("_first").over(wb).alias("_carry"))
-    joined = inner.join(carry, on=null_safe_on(inner, carry, keys + [b]), how="left")
+    joined = inner.join(carry, on=[inner[c] == carry[c] for c in [*keys, b]], how="left")
     out = joined.select(
         *[inner[c] for c in df.columns],
         (inner["_in_next"].isNotNull() | carry["_carry"].isNotNull()).alias("has_next"),
@@ -95,7 +97,7 @@ def min_later_within_key(df: DataFrame, keys: Sequence[str], ts: str, value: str
 
     ``kind_first`` is a boolean column that is true on rows that must not see rows
     of the same ``ts`` (they sort first among equal times when scanning backwards).
-    Only non-NULL ``value`` counts.
+    Only non-NULL ``value`` counts. Rows with a NULL key see only their own bucket.
     """
     keys = list(keys)
     b = "_bucket"
@@ -111,7 +113,7 @@ def min_later_within_key(df: DataFrame, keys: Sequence[str], ts: str, value: str
     wb = (Window.partitionBy(*keys).orderBy(F.col(b).desc())
           .rowsBetween(Window.unboundedPreceding, -1))
     carry = per_bucket.select(*keys, b, F.min("_bmin").over(wb).alias("_carry"))
-    joined = inner.join(carry, on=null_safe_on(inner, carry, keys + [b]), how="left")
+    joined = inner.join(carry, on=[inner[c] == carry[c] for c in [*keys, b]], how="left")
     return joined.select(
         *[inner[c] for c in df.columns],
         F.least(inner["_in_min"], carry["_carry"]).alias(out),

@@ -70,11 +70,8 @@ def onboard(tables: dict[str, StoredTable], rejects: StoredTable, pages: DataFra
     collections = src_collections(pages, games)
     insert_ignore(tables["collection"], collections.rows.withColumn("updated_at", F.col("fetched_at")),
                   ["opensea_slug"], ["fetched_at", "page_no"])
-    named = pages.where(F.col("endpoint") != "collection").unionByName(
-        pages.where((F.col("endpoint") == "collection")
-                    & (F.coalesce(F.get_json_object("body", "$.collection"), F.lit("")) != "")))
-    insert_ignore(tables["fee"], src_fees(named), PRIMARY_KEYS["fee"], ARRIVAL)
-    insert_ignore(tables["contract"], src_contracts(named), PRIMARY_KEYS["contract"], ARRIVAL)
+    insert_ignore(tables["fee"], src_fees(pages), PRIMARY_KEYS["fee"], ARRIVAL)
+    insert_ignore(tables["contract"], src_contracts(pages), PRIMARY_KEYS["contract"], ARRIVAL)
     tokens = src_nfts(pages)
     insert_ignore(tables["nft"], tokens.rows, PRIMARY_KEYS["nft"], ARRIVAL)
     listings = src_listings(pages)

@@ -130,7 +130,7 @@ def _non_zero(df: DataFrame) -> DataFrame:
 def _transfer_event(df: DataFrame) -> DataFrame:
     return df.select(
         "transaction_hash", "block_number", "token_id", "contract_address", "seller", "buyer",
-        F.col("quantity").cast("int").alias("quantity"),
+        F.col("quantity").try_cast("int").alias("quantity"),
         F.lit("0").alias("price_val"), F.lit(None).cast("string").alias("price_currency"),
         F.lit(None).cast("string").alias("price_decimals"), F.lit(None).cast("string").alias("marketplace"),
         "event_timestamp", "collection_slug", "game_id", F.lit("transfer").alias("event_type"),
@@ -143,14 +143,25 @@ def src_erc721_transfers(pages: DataFrame) -> DataFrame:
                            .withColumn("quantity", F.lit(1)).withColumn("item", F.lit(0)))
 
 
-def src_erc1155_transfers(pages: DataFrame) -> DataFrame:
+def _batch_items(pages: DataFrame) -> DataFrame:
     rows = _non_zero(transfer_records(pages).where(F.col("category") == "erc1155"))
     items = rows.select("*", F.posexplode("batch").alias("item", "entry"))
-    items = (items.withColumn("item_token", F.col("entry.tokenId"))
-             .withColumn("item_value", F.col("entry.value"))
-             .withColumn("token_id", hex_to_decimal("item_token"))
-             .withColumn("quantity", hex_to_long("item_value")))
-    return _transfer_event(items)
+    return (items.withColumn("item_token", F.col("entry.tokenId"))
+            .withColumn("item_value", F.col("entry.value"))
+            .withColumn("quantity", hex_to_long("item_value")))
+
+
+def src_erc1155_transfers(pages: DataFrame) -> DataFrame:
+    """One event per token of each batch transfer; a quantity beyond an int is NULL."""
+    return _transfer_event(_batch_items(pages).withColumn("token_id", hex_to_decimal("item_token")))
+
+
+def quantity_rejects(pages: DataFrame) -> DataFrame:
+    """Tokens of batch transfers whose quantity is given but is not hex or exceeds an int."""
+    items = _batch_items(pages)
+    return items.where(F.col("item_value").isNotNull() & F.col("quantity").try_cast("int").isNull()).select(
+        "endpoint", "fetched_at", "page_no", "pos", F.lit("unreadable quantity").alias("reason"),
+        F.to_json(F.struct("transaction_hash", "item", "entry")).alias("record"))
 
 
 def filter_transfers(pages: DataFrame) -> DataFrame:
@@ -259,16 +270,10 @@ def block_lookups(pages: DataFrame) -> DataFrame:
             .withColumn("ts_hex", vget("v", "$.result.timestamp")))
     rows = rows.withColumn("block_number", hex_to_long("block_hex")).withColumn("epoch", hex_to_long("ts_hex"))
     return rows.select(req("chain").alias("chain"), "block_hex", "block_number", "epoch",
-                       F.timestamp_seconds("epoch").alias("block_time"),
+                       epoch_to_timestamp("epoch").alias("block_time"),
                        long_to_hex(F.col("block_number")).alias("hex_again"), "fetched_at")
 
 
-def blocks_from_lookups(pages: DataFrame) -> DataFrame:
-    """A block table built from block responses (one row per chain and number)."""
-    rows = block_lookups(pages).where(F.col("block_number").isNotNull() & F.col("block_time").isNotNull())
-    return distinct_blocks(rows)
-
-
 def norm_chain_names(pages: DataFrame) -> Parsed:
     rows = src_contracts(pages).select("contract_address", "chain", provider_chain(F.col("chain")).alias(
         "provider_chain"), "fetched_at", "page_no", "pos")

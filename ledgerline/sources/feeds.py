@@ -20,39 +20,51 @@ from ledgerline.functions.timeconv import epoch_to_timestamp, iso_to_timestamp,
 from ledgerline.operators.chains import START, chain_positions
 from ledgerline.operators.quality import dedupe_first
 from ledgerline.session import cut_lineage
-from ledgerline.sources.landed import CURSOR_PATHS, RECORD_PATHS, ok_pages, req, vget
+from ledgerline.sources.landed import CURSOR_PATHS, RECORD_PATHS, json_text, landed, ok_pages, req, vget
 from ledgerline.tables import read_table
 
 TOKEN_PAGE_BUDGET = 3
 EVENT_RECORD_CAP = 100
 
 
+def _copies(rows: DataFrame) -> DataFrame:
+    """Landed pages with what names a page of a feed (``collection_slug``, ``node``) and one copy of it (``digest``)."""
+    return rows.select("*", req("collection_slug").alias("collection_slug"),
+                       F.coalesce(req("cursor"), F.lit(START)).alias("node"), F.md5("body").alias("digest"))
+
+
 def feed_pages(pages: DataFrame, endpoint: str) -> DataFrame:
     """One row per page of each collection's feed: the earliest-fetched copy of each
-    (collection, request cursor), with its returned cursor as ``next``."""
-    rows = ok_pages(pages, endpoint).select(
-        req("collection_slug").alias("collection_slug"),
-        F.coalesce(req("cursor"), F.lit(START)).alias("node"),
-        F.nullif(vget("v", CURSOR_PATHS[endpoint]), F.lit("")).alias("next"),
-        "fetched_at", "page_no", "body", "request")
-    return dedupe_first(rows, ["collection_slug", "node"], ["fetched_at", "page_no", "body"])
+    (collection, request cursor), with its returned cursor as ``next``. The body is named
+    by its digest, so that the walk moves no texts."""
+    rows = _copies(ok_pages(pages, endpoint)).select(
+        "collection_slug", "node", F.nullif(vget("v", CURSOR_PATHS[endpoint]), F.lit("")).alias("next"),
+        "fetched_at", "page_no", "digest")
+    return dedupe_first(rows, ["collection_slug", "node"], ["fetched_at", "page_no", "digest"])
 
 
-def chained_pages(pages: DataFrame, endpoint: str, budget: int | None = None) -> DataFrame:
-    """Pages of each feed in crawl order, with ``page`` (1-based) and the parsed body ``v``.
+def crawl_order(pages: DataFrame, endpoint: str, budget: int | None = None) -> DataFrame:
+    """The chosen copy of each page that its feed's cursors lead to, with ``page`` (1-based).
 
-    The de-duplicated pages are materialised once, so the landed pages are scanned and
-    parsed a single time however many rounds the chain walk takes.
+    The cursors are stored once, so the landed pages are scanned and parsed a single time
+    however many rounds the walk takes.
     """
     nodes = cut_lineage(feed_pages(pages, endpoint))
     order = chain_positions(nodes.select("collection_slug", "node", "next"), ["collection_slug"], budget)
-    taken = nodes.join(order, ["collection_slug", "node"])
-    return taken.withColumn("v", F.try_parse_json("body"))
+    return nodes.drop("next").join(order, ["collection_slug", "node"])
+
+
+def with_bodies(taken: DataFrame, pages: DataFrame, endpoint: str) -> DataFrame:
+    """The pages of ``crawl_order`` with their ``request`` and parsed body ``v``, once each."""
+    key = ["collection_slug", "node", "fetched_at", "page_no", "digest"]
+    bodies = _copies(landed(pages, endpoint).where(F.col("http_status") == 200)).select(*key, "body", "request")
+    return (bodies.join(taken.select(*key, "page"), key).dropDuplicates(["collection_slug", "node"])
+            .withColumn("v", F.try_parse_json("body")))
 
 
 def limit_pages(pages: DataFrame, num_pages: int = TOKEN_PAGE_BUDGET) -> DataFrame:
     """Token elements of at most ``num_pages`` pages of each collection's token feed."""
-    taken = chained_pages(pages, "nfts", num_pages)
+    taken = with_bodies(crawl_order(pages, "nfts", num_pages), pages, "nfts")
     items = taken.select("collection_slug", "page", "fetched_at", "page_no", "request",
                          F.posexplode(vget("v", RECORD_PATHS["nfts"], "array<variant>")).alias("pos", "e"))
     return items.select("collection_slug", F.col("page").cast("int").alias("page"), "pos",
@@ -69,8 +81,8 @@ def limit_records(pages: DataFrame, max_recs: int = EVENT_RECORD_CAP) -> DataFra
     running count is a window over one row per page, not per event; it never
     falls, so once a page is refused every later page is refused too.
     """
-    taken = chained_pages(pages, "market_events")
-    items = taken.select("collection_slug", "page",
+    taken = crawl_order(pages, "market_events")
+    items = with_bodies(taken, pages, "market_events").select("collection_slug", "page",
                          F.posexplode(vget("v", RECORD_PATHS["market_events"], "array<variant>")).alias("pos", "e"))
     etype = vget("e", "$.event_type")
     named = F.when(etype == "order", vget("e", "$.asset.collection")).otherwise(vget("e", "$.nft.collection"))
@@ -107,11 +119,10 @@ def norm_optional_json(pages: DataFrame) -> DataFrame:
         vget("e", "$.price.value").alias("price_val"), vget("e", "$.price.currency").alias("price_currency"),
         vget("e", "$.price.decimals").alias("price_decimals"), F.lit(None).cast("string").alias("traits"))
     tokens = ok_pages(pages, "nfts").select(F.explode(vget("v", RECORD_PATHS["nfts"], "array<variant>")).alias("e"))
-    traits = vget("e", "$.traits", "variant")
     token_rows = tokens.select(
         F.lit("nft").alias("kind"), vget("e", "$.identifier").alias("id"),
         *[F.lit(None).cast("string").alias(c) for c in ("price_val", "price_currency", "price_decimals")],
-        F.when(traits.isNotNull() & ~F.is_variant_null(traits), F.to_json(traits)).alias("traits"))
+        json_text("e", "$.traits").alias("traits"))
     return listing_rows.unionByName(token_rows)
 
 
@@ -185,7 +196,7 @@ WITH RECURSIVE p AS (
          nullif(json_extract_string(body, '{cursor_path}'), '') AS nxt, body, fetched_at, page_no
   FROM landed_pages WHERE endpoint = '{endpoint}' AND http_status = 200 AND json_valid(body)
     AND request['collection_slug'] IS NOT NULL),
-first AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY slug, node ORDER BY fetched_at, page_no, body)
+first AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY slug, node ORDER BY fetched_at, page_no, md5(body))
                          AS rn FROM p) WHERE rn = 1),
 walk(slug, node, page, seen) AS (
   SELECT slug, node, 1, [node] FROM first WHERE node = ''

@@ -58,6 +58,12 @@ def vget(v: Column | str, path: str, type_: str = "string") -> Column:
     return F.try_variant_get(col, path, type_)
 
 
+def json_text(v: Column | str, path: str) -> Column:
+    """A field of a VARIANT as JSON text (strings stay quoted); NULL when absent or JSON null."""
+    value = vget(v, path, "variant")
+    return F.when(value.isNotNull() & ~F.is_variant_null(value), F.to_json(value))
+
+
 def has_key(v: Column | str, path: str) -> Column:
     """True when the key is present, even with a JSON null value."""
     col = F.col(v) if isinstance(v, str) else v
@@ -82,15 +88,14 @@ def ok_pages(pages: DataFrame, endpoint: str | list[str]) -> DataFrame:
     return rows.withColumn("v", body_variant()).where(F.col("v").isNotNull())
 
 
-def parsed_body(rows: DataFrame, ddl: str) -> DataFrame:
-    """Adds ``b``: the body read with a declared schema (NULL fields when absent)."""
-    return rows.withColumn("b", F.from_json(F.col("body"), ddl))
-
-
 def records(pages: DataFrame, endpoint: str, path: str | None = None) -> DataFrame:
-    """One row per element of a page's record list, with its 0-based ``pos`` as ``e``."""
+    """One row per element of a page's record list, with its 0-based ``pos`` as ``e``.
+
+    A body that does not parse has no list and so no rows; a filter on it would parse
+    every body a second time.
+    """
     path = path or RECORD_PATHS[endpoint]
-    rows = ok_pages(pages, endpoint)
+    rows = landed(pages, endpoint).where(F.col("http_status") == 200).withColumn("v", body_variant())
     return rows.select("*", F.posexplode(vget("v", path, "array<variant>")).alias("pos", "e"))
 
 

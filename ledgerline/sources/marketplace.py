@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.amounts import basis_points_to_fraction
 from ledgerline.functions.timeconv import epoch_to_timestamp, iso_to_timestamp, whole_seconds
 from ledgerline.operators.joins import join_game_tag
-from ledgerline.sources.landed import (Parsed, has_key, ok_pages, page_rejects, record_rejects,
+from ledgerline.sources.landed import (Parsed, has_key, json_text, ok_pages, page_rejects, record_rejects,
                                        records, req, vget)
 from ledgerline.tables import read_table
 
@@ -105,7 +105,8 @@ def token_records(pages: DataFrame, now: dt.datetime | None = None) -> DataFrame
     """Every token element of the 200 token pages, projected onto the stored token schema.
 
     Absent keys take the table defaults (flags false; ``updated_at`` = ``now`` when
-    given); a key present with JSON null stays NULL. ``traits`` stays JSON text.
+    given); a key present with JSON null stays NULL. ``traits`` is
+    JSON text, NULL for a JSON null.
     """
     return records(pages, "nfts").select(
         *token_fields(now), "endpoint", "fetched_at", "page_no", "pos", "e", "request")
@@ -130,7 +131,7 @@ def token_fields(now: dt.datetime | None = None) -> list[Column]:
         updated.alias("updated_at"),
         _flag("$.is_nsfw").alias("is_nsfw"),
         _flag("$.is_disabled").alias("is_disabled"),
-        vget("e", "$.traits").alias("traits"),
+        json_text("e", "$.traits").alias("traits"),
     ]
 
 
@@ -255,10 +256,9 @@ def src_games(games: DataFrame) -> DataFrame:
 
 def read_games_file(spark: SparkSession, path: str) -> DataFrame:
     """A JSON object of game id -> name; the key order is the priority (1 first)."""
-    text = spark.read.text(path, wholetext=True)
-    keys = text.select(F.posexplode(F.json_object_keys("value")).alias("i", "game_id"), "value")
-    return keys.select((F.col("i") + 1).cast("int").alias("priority"), "game_id",
-                       F.get_json_object("value", F.concat(F.lit("$."), F.col("game_id"))).alias("game_name"))
+    entries = F.from_json("value", "map<string,string>")
+    return spark.read.text(path, wholetext=True).select(F.posexplode(entries).alias("i", "game_id", "game_name")).select(
+        (F.col("i") + 1).cast("int").alias("priority"), "game_id", "game_name")
 
 
 def join_contract_collections(lines: DataFrame, pages: DataFrame) -> DataFrame:
