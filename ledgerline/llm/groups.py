@@ -68,16 +68,28 @@ def components(links: DataFrame) -> DataFrame:
     """Each linked ``row`` with its ``label``, the least row that links lead to.
 
     ``links`` has columns ``a`` and ``b``. Each round takes the least label among a row's
-    partners and then that label's own label, until nothing changes.
+    partners and then that label's own label, until no partner has a lesser one.
     """
     both = saved(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
     labels = saved(both.groupBy(F.col("a").alias("row")).agg(F.least(F.first("a"), F.min("b")).alias("label")), "labels")
     while True:
         near = both.join(labels.withColumnRenamed("row", "b"), "b").groupBy(F.col("a").alias("row")).agg(F.min("label").alias("near"))
         spread = saved(labels.join(near, "row").select("row", F.col("label").alias("old"), F.least("label", "near").alias("label")), "labels")
+        if spread.where("old <> label").isEmpty():
+            return spread.select("row", "label")
         members = spread.groupBy("label").agg(F.count("*").alias("members"))
         further = saved(members.join(spread.select(F.col("row").alias("label"), F.col("label").alias("next")), "label"), "labels")
-        after = saved(with_facts(spread, further, "label", "members").select("row", "old", F.coalesce("next", "label").alias("label")), "labels")
-        labels = after.select("row", "label")
-        if after.where("old <> label").isEmpty():
-            return labels
+        labels = saved(with_facts(spread, further, "label", "members").select("row", F.coalesce("next", "label").alias("label")), "labels")
+
+
+def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels of ``components`` after more ``links``, found among the classes that these connect.
+
+    A row without a label so far is a class of its own.
+    """
+    of = lambda side: labels.select(F.col("row").alias(side), F.col("label").alias(f"{side}_label"))
+    between = links.join(of("a"), "a", "left").join(of("b"), "b", "left").select(F.coalesce("a_label", "a").alias("a"), F.coalesce("b_label", "b").alias("b"))
+    classes = components(between)
+    into = classes.select(F.col("row").alias("label"), F.col("label").alias("into"))
+    moved = labels.join(into, "label", "left").select("row", F.coalesce("into", "label").alias("label"))
+    return saved(moved.unionByName(classes.join(labels, "row", "left_anti")), "labels")

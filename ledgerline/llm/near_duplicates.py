@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from ledgerline.llm import bytetext, filters
-from ledgerline.llm.groups import components, neighbours
+from ledgerline.llm.groups import components, joined, neighbours
 from ledgerline.llm.skew import with_facts
 from ledgerline.session import saved
 from ledgerline.tables import read_table
@@ -189,16 +189,14 @@ def _classes(docs: DataFrame, similarity: float) -> DataFrame:
     # Every row that shares a band is in a pair with the one before or after it.
     sharing = saved(near.select(F.col("a_key").alias("key"), F.col("a").alias("row")).unionByName(near.select(F.col("a_key").alias("key"), F.col("b").alias("row"))).distinct(), "shared-bands")
     tested = near.select("a", "b").distinct()
-    links = similar(tested, rows, docs, text, similarity)
-    labels = components(links)
+    labels = components(similar(tested, rows, docs, text, similarity))
     while True:
         tagged = saved(sharing.join(labels, "row", "left").select("key", "row", F.coalesce("label", "row").alias("label")), "labelled-bands")
         apart = saved(neighbours(tagged, REACH).select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"), "pairs-apart")
         more = similar(apart, rows, docs, text, similarity)
         if more.isEmpty():
             break
-        tested, links = tested.unionByName(apart), links.unionByName(more)
-        labels = components(links)
+        tested, labels = tested.unionByName(apart), joined(labels, more)
 
     facts = saved(texts.join(labels, "row", "left").select("text_key", "copies", F.coalesce("label", "row").alias("label")), "text-classes")
     labelled = saved(with_facts(rows.select("id", "row", "text_key"), facts, "text_key", "copies").select("id", "row", "label"), "classes")

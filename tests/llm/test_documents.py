@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerline.llm import bytetext, line_templates, linear, near_duplicates, passages, pieces, quality_model, secrets, tokens, toxicity
+from ledgerline.llm import bytetext, groups, line_templates, linear, near_duplicates, passages, pieces, quality_model, secrets, tokens, toxicity
 
 ODD = [None, "", " ", "\n\n", "one", "one", "été 中 😀 ~", "a  b\t\r\n c", "<|endoftext|> it's 1234", "x" * 20_000, "word " * 4000]
 
@@ -98,6 +98,19 @@ def test_near_duplicate_classes(spark):
     assert near_duplicates.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_classes_grow_with_links(spark):
+    """A chain, a star, a ring and a link to itself, linked in two steps, against one walk over all links."""
+    first = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 120)] + [(200, 201), (201, 202), (202, 200), (300, 300)]
+    later = [(40, 119), (41, 7), (250, 202), (400, 401), (401, 250), (5, 5)]
+    table = lambda links: spark.createDataFrame(links, "a long, b long")
+    found = dict(map(tuple, groups.joined(groups.components(table(first)), table(later)).collect()))
+    expected = {row: row for link in first + later for row in link}
+    for _ in expected:
+        for a, b in first + later:
+            expected[a] = expected[b] = min(expected[a], expected[b])
+    assert found == expected
+
+
 def test_marks_estimate_weighted_overlap():
     rng = np.random.default_rng(4)
     for size in (1, 7, 300, 20_000):
