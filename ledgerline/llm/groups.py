@@ -41,7 +41,8 @@ def neighbours(rows: DataFrame, reach: int) -> DataFrame:
             if not len(new[0]):
                 continue
             if not started:
-                yield out(True, [x[:reach] for x in new], [x[:reach] for x in new])
+                begun = [x[:reach][new[0][:reach] == new[0][0]] for x in new]
+                yield out(True, begun, begun)
                 started = True
             kept = 0 if last is None else len(last[0])
             both = new if last is None else [np.concatenate(x) for x in zip(last, new, strict=True)]
@@ -53,7 +54,8 @@ def neighbours(rows: DataFrame, reach: int) -> DataFrame:
                     yield out(False, [x[b - k] for x in both], [x[b] for x in both])
             last = [x[-reach:] for x in both]
         if last is not None:
-            yield out(True, last, last)
+            going_on = [x[last[0] == last[0][-1]] for x in last]
+            yield out(True, going_on, going_on)
 
     order = ["key", "row"]
     found = saved(rows.select(*names).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pair, schema), "neighbours")

@@ -8,9 +8,9 @@ its strips. Two texts agree at a coordinate as often as their weights overlap. A
 only the darts of its lowest ranks, so sketching costs little more than reading it.
 
 Bands of marks are joined to find candidates, never all with all: first each row with the
-one before it in its band, then, for as long as that finds links, with more of those that
-are not yet in its class. Marks decide clear cases, the shingles of both texts decide the
-others, and linked texts form classes. Exact copies stand for one text.
+one before it in its band, then with more of those that are not yet in its class. Marks
+decide clear cases, the shingles of both texts decide the others, and linked texts form
+classes. Exact copies stand for one text.
 """
 
 from __future__ import annotations
@@ -190,13 +190,9 @@ def _classes(docs: DataFrame, similarity: float) -> DataFrame:
     sharing = saved(near.select(F.col("a_key").alias("key"), F.col("a").alias("row")).unionByName(near.select(F.col("a_key").alias("key"), F.col("b").alias("row"))).distinct(), "shared-bands")
     tested = near.select("a", "b").distinct()
     labels = components(similar(tested, rows, docs, text, similarity))
-    while True:
-        tagged = saved(sharing.join(labels, "row", "left").select("key", "row", F.coalesce("label", "row").alias("label")), "labelled-bands")
-        apart = saved(neighbours(tagged, REACH).select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"), "pairs-apart")
-        more = similar(apart, rows, docs, text, similarity)
-        if more.isEmpty():
-            break
-        tested, labels = tested.unionByName(apart), joined(labels, more)
+    tagged = saved(sharing.join(labels, "row", "left").select("key", "row", F.coalesce("label", "row").alias("label")), "labelled-bands")
+    apart = saved(neighbours(tagged, REACH).select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"), "pairs-apart")
+    labels = joined(labels, similar(apart, rows, docs, text, similarity))
 
     facts = saved(texts.join(labels, "row", "left").select("text_key", "copies", F.coalesce("label", "row").alias("label")), "text-classes")
     labelled = saved(with_facts(rows.select("id", "row", "text_key"), facts, "text_key", "copies").select("id", "row", "label"), "classes")
