@@ -131,6 +131,20 @@ def test_repeated_passages(spark):
     assert passages.repeated_passages(table(spark, [None, ""])).count() == 0
 
 
+def test_common_stretches_are_the_longest_dense_ones():
+    """Against all stretches from hit to hit, among them an exact passage between looser matches."""
+    rng = np.random.default_rng(8)
+    exact = np.concatenate([np.arange(46), [900, 901, 902, 903, 904, 905, 906, 907], [50], [910, 911, 912, 913, 914, 915, 916, 917], [51]])
+    cases = [exact, exact[::-1], *[np.where(rng.random(150) < share, np.arange(150), 1000) for share in (0.7, 0.78, 0.8, 0.85, 0.95)]]
+    assert passages.common_stretches(exact, np.arange(150), 50, 0.8)[0][0] == 0
+    for a in cases:
+        hit = np.isin(a, np.arange(150))
+        dense = [(i, j) for i in np.flatnonzero(hit) for j in np.flatnonzero(hit) if j - i + 5 >= 50 and hit[i:j + 1].mean() >= 0.8 - 1e-9
+                 and "0" * 11 not in "".join(map(str, hit[i:j + 1].astype(int)))]
+        longest = [(i, j + 5) for i, j in dense if not any((x, y) != (i, j) and x <= i and j <= y for x, y in dense)]
+        assert passages.common_stretches(a, np.arange(150), 50, 0.8) == longest
+
+
 def test_compact_windows_are_the_wide_nodes():
     rng = np.random.default_rng(6)
     for least in (1, 3, 8):
