@@ -3,7 +3,8 @@
 Each text is searched for values after a credential's name, access keys, long hex text,
 and opaque text (long runs with both letters and digits). Digests of the values are then
 counted over the whole corpus by distinct repositories and owners: a value that several
-owners hold is a copied example, one that stays with its owner looks live. Opaque text is
+owners hold is a copied example, one that stays with its owner looks live, in however many
+of the owner's repositories it stands. Opaque text is
 too common to report by its look alone, so it is reported only where it looks live. The
 other kinds are always reported, with the same verdict.
 
@@ -76,12 +77,12 @@ def scanned(text: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", repository: str = "doc_id", owner: str = "source",
-                 max_owners: int = 2, max_repositories: int = 100) -> DataFrame:
+                 max_owners: int = 2) -> DataFrame:
     """One row per document: its id and ``found``, its spans in order.
 
     A span has ``start``, ``kind`` (its place in ``KINDS``), ``end``, the numbers of
     ``owners`` and ``repositories`` that hold the same value, and ``live``: whether at
-    most ``max_owners`` and ``max_repositories`` do. Repeated rows stay; rows without an
+    most ``max_owners`` owners do. Repeated rows stay; rows without an
     owner or repository add nothing to those counts. Other columns are left out.
     """
     rows = saved(docs.select(docs[id].alias("id"), docs[repository].cast("string").alias("repository"), docs[owner].cast("string").alias("owner"),
@@ -90,7 +91,7 @@ def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", reposi
     seen = saved(spans.groupBy("digest").agg(F.count("*").alias("copies"), F.countDistinct("owner").alias("owners"),
                                              F.countDistinct("repository").alias("repositories")), "secret-values")
     judged = with_facts(spans.select("row", "start", "kind", "end", "digest"), seen, "digest", "copies").withColumn(
-        "live", (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
+        "live", F.col("owners") <= max_owners)
     found = judged.where(F.col("live") | (F.col("kind") < KINDS.index("opaque"))).groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct("start", "kind", "end", "owners", "repositories", "live"))).alias("found"))
     return rows.select("id", "row").join(found, "row", "left").select(F.col("id").alias(id), F.coalesce("found", F.array()).alias("found"))

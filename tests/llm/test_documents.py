@@ -88,6 +88,13 @@ def test_secrets(spark, tmp_path):
         assert ("opaque" in row.spans) == (row.doc_id == 5)  # its copies belong to three owners
 
 
+def test_a_secret_stays_live_in_many_documents_of_its_owner(spark):
+    # The credential is made up for the test.
+    docs = spark.createDataFrame([(k, "Zx9" * 10, "one owner") for k in range(150)], "doc_id long, text string, source string")
+    found = [r.found for r in secrets.find_secrets(docs).collect()]
+    assert len(found) == 150 and all(len(x) == 1 and x[0].live and x[0].repositories == 150 for x in found)
+
+
 def test_near_duplicate_classes(spark):
     rng = random.Random(2)
     base = prose(rng, 300).split()
