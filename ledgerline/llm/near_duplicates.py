@@ -7,8 +7,9 @@ coordinates and has a rank; a text's mark at a coordinate is the dart of least r
 its strips. Two texts agree at a coordinate as often as their weights overlap. A text needs
 only the darts of its lowest ranks, so sketching costs little more than reading it.
 
-Bands of marks are joined to find candidates, never all with all: first each row with the
-one before it in its band, then with more of those that are not yet in its class. Marks
+Bands of marks are joined to find candidates: first each row with the one before it in its
+band, then with all that are not yet in its class. Where a band holds many rows, as texts on
+one template do, only those are paired whose rarest shingles allow them to be similar. Marks
 decide clear cases, the shingles of both texts decide the others, and linked texts form
 classes. Exact copies stand for one text.
 """
@@ -19,9 +20,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from ledgerline.llm import bytetext, filters
 from ledgerline.llm.groups import components, joined, neighbours
@@ -34,8 +35,8 @@ SIMILARITY = 0.8
 MARKS = 256
 #: Marks in a band. Of pairs at the least similarity, 99.7 % share one of the 32 bands.
 BAND = 8
-#: Partners of other classes before each row of a band, once the first links are known.
-REACH = 32
+#: Rows of a band that are paired all with all; rare shingles tell the pairs of larger bands.
+CROWD = 33
 #: Shares of equal marks, four standard deviations off, from which a pair is clear.
 CLEAR = (0.7, 0.9)
 
@@ -150,6 +151,48 @@ def overlap(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def distinct_shingles(texts: pa.Array) -> pa.Array:
+    """The hashes of each text's distinct shingles."""
+    parts = [pa.nulls(0, pa.list_(pa.int64()))]
+    for first, end, data, bounds in bytetext.pieces(texts):
+        row, hash, _ = shingles(data, bounds)
+        parts.append(bytetext.lists(hash.view(np.int64), np.bincount(row, minlength=end - first), pa.int64()))
+    return pa.concat_arrays(parts)
+
+
+def texts_of(wanted: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """The ``text`` of each ``key`` that is wanted."""
+    own = docs.select(F.md5(docs[text]).alias("key"), docs[text].alias("text"))
+    own = own.where(filters.maybe_in(F.xxhash64("key"), filters.filter_of(wanted.select(F.xxhash64("key").alias("key")))))
+    return saved(own.groupBy("key").agg(F.first("text").alias("text")).join(wanted, "key"), "compared-texts")
+
+
+def sharing_rare_shingles(rows: DataFrame, docs: DataFrame, text: str, similarity: float) -> DataFrame:
+    """All pairs (``a``, ``b``) of ``rows`` with unlike ``label`` that may be similar, and few others.
+
+    Each text's shingles are put in one order, the rarest first. What two texts share comes
+    at or after the first shingle they share, so a similar pair has that one early in both.
+    """
+    sets = saved(texts_of(rows.select(F.col("text_key").alias("key")).distinct(), docs, text).join(rows.withColumnRenamed("text_key", "key"), "key")
+                 .select("row", "label", distinct_shingles("text").alias("shingles")), "shingle-sets")
+    own = sets.select("row", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    held = saved(own.groupBy("shingle").agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64("row")).alias("holders"), (F.min("label") < F.max("label")).alias("mixed")), "shingle-holders")
+    # Of shingles that the same texts hold, the first in order stands for the others.
+    first = held.where("mixed").groupBy("rows", "holders").agg(F.min("shingle").alias("shingle")).select("shingle", F.lit(True).alias("leads"))
+    often = saved(held.join(first, "shingle", "left").select("shingle", "rows", F.coalesce("leads", F.lit(False)).alias("leads")), "shingle-rows")
+    order = Window.partitionBy("row").orderBy("rows", "shingle")
+    placed = with_facts(own, often, "shingle", "rows").withColumn("left", F.col("size") + 1 - F.row_number().over(order))
+    early = saved(placed.where(F.col("leads") & (F.col("left") >= similarity * F.col("size") - 1e-6)).select("shingle", "row", "label", "size", "left"), "rare-shingles")
+    # The shared part of two similar texts, as a share of both their sizes.
+    least = similarity / (1 + similarity)
+    a, b = early.where(F.col("left") >= 2 * least * F.col("size") - 1e-6).alias("a"), early.alias("b")
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") != F.col("b.label"))
+                   & (F.struct("a.size", "a.row") < F.struct("b.size", "b.row"))
+                   & (F.least("a.left", "b.left") >= least * (F.col("a.size") + F.col("b.size")) - 1e-6))
+    return pairs.select(F.least("a.row", "b.row").alias("a"), F.greatest("a.row", "b.row").alias("b")).distinct()
+
+
 def similar(pairs: DataFrame, rows: DataFrame, docs: DataFrame, text: str, similarity: float) -> DataFrame:
     """The pairs (``a``, ``b``) of row numbers whose texts are similar enough."""
     of = lambda side: rows.select(F.col("row").alias(side), F.col("marks").alias(f"{side}_marks"), F.col("text_key").alias(f"{side}_key"))
@@ -158,9 +201,7 @@ def similar(pairs: DataFrame, rows: DataFrame, docs: DataFrame, text: str, simil
     clear = F.col("equal") >= CLEAR[1] - SIMILARITY + similarity
     unsure = likely.where(~clear)
     wanted = unsure.select(F.col("a_key").alias("key")).unionByName(unsure.select(F.col("b_key").alias("key"))).distinct()
-    own = docs.select(F.md5(docs[text]).alias("key"), docs[text].alias("text"))
-    own = own.where(filters.maybe_in(F.xxhash64("key"), filters.filter_of(wanted.select(F.xxhash64("key").alias("key")))))
-    known = saved(own.groupBy("key").agg(F.first("text").alias("text")).join(wanted, "key"), "compared-texts")
+    known = texts_of(wanted, docs, text)
     of = lambda side: known.select(F.col("key").alias(f"{side}_key"), F.col("text").alias(f"{side}_text"))
     sure = unsure.join(of("a"), "a_key").join(of("b"), "b_key").where(overlap("a_text", "b_text") >= similarity)
     return saved(likely.where(clear).select("a", "b").unionByName(sure.select("a", "b")), "similar-pairs")
@@ -191,7 +232,11 @@ def _classes(docs: DataFrame, similarity: float) -> DataFrame:
     tested = near.select("a", "b").distinct()
     labels = components(similar(tested, rows, docs, text, similarity))
     tagged = saved(sharing.join(labels, "row", "left").select("key", "row", F.coalesce("label", "row").alias("label")), "labelled-bands")
-    apart = saved(neighbours(tagged, REACH).select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"), "pairs-apart")
+    sizes = saved(tagged.groupBy("key").agg(F.count("*").alias("rows"), (F.min("label") < F.max("label")).alias("mixed")), "band-sizes")
+    mixed = saved(with_facts(tagged, sizes, "key", "rows").where("mixed").select("key", "row", "label", "rows"), "mixed-bands")
+    crowded = saved(mixed.where(F.col("rows") > CROWD).select("row", "label").distinct().join(rows.select("row", "text_key"), "row"), "crowded-rows")
+    within = neighbours(mixed.where(F.col("rows") <= CROWD), CROWD - 1).select("a", "b")
+    apart = saved(within.unionByName(sharing_rare_shingles(crowded, docs, text, similarity)).distinct().join(tested, ["a", "b"], "left_anti"), "pairs-apart")
     labels = joined(labels, similar(apart, rows, docs, text, similarity))
 
     facts = saved(texts.join(labels, "row", "left").select("text_key", "copies", F.coalesce("label", "row").alias("label")), "text-classes")

@@ -105,6 +105,20 @@ def test_near_duplicate_classes(spark):
     assert near_duplicates.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_similar_texts_are_found_in_a_large_family(spark):
+    """Forms with other entries are not alike; each has one twin, far away, that shares some of its entries."""
+    rng = random.Random(11)
+    form, count = [prose(rng, 34) for _ in range(10)], 1200
+    entries = [[prose(rng, 1) for _ in form] for _ in range(count)]
+    twins = [[*x[:4], *[prose(rng, 1) for _ in form[4:]]] for x in entries]
+    texts = [" ".join(f"{a} {b}" for a, b in zip(form, x)) for x in entries + twins]
+    grams = [{tuple(t.split()[k:k + 5]) for k in range(346)} for t in (texts[0], texts[1], texts[count])]
+    alike = lambda a, b: len(a & b) / len(a | b)
+    assert alike(grams[0], grams[1]) < 0.8 < alike(grams[0], grams[2])
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(table(spark, texts)).collect()}
+    assert [got[k] for k in range(2 * count)] == [*range(count)] * 2
+
+
 def test_classes_grow_with_links(spark):
     """A chain, a star, a ring and a link to itself, linked in two steps, against one walk over all links."""
     first = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 120)] + [(200, 201), (201, 202), (202, 200), (300, 300)]
