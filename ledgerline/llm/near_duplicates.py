@@ -1,7 +1,7 @@
-"""Near-duplicate documents by weighted min-hashing with darts.
+"""Near-duplicate documents by min-hashing with darts.
 
-A text is a set of five-word shingles, each with a weight that grows slowly with its
-repeats. Every shingle owns a strip of the plane as wide as its weight, in which a hash of
+A text is a set of five-word shingles. All weigh the same, however often they are repeated,
+so marks measure the same likeness as the shingles themselves. Every shingle owns a strip of the plane as wide as its weight, in which a hash of
 the shingle throws the same darts for every text. Each dart belongs to one of ``MARKS``
 coordinates and has a rank; a text's mark at a coordinate is the dart of least rank among
 its strips. Two texts agree at a coordinate as often as their weights overlap. A text needs
@@ -56,8 +56,8 @@ CELLS = [(0.0, 1.0), *[(2.0**k, 2.0**k) for k in range(LEVELS - 1)]]
 CHANCES = [_poisson(width) for _, width in CELLS]
 
 
-def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, hash and repeats of each distinct shingle; a shorter text is one shingle."""
+def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of each distinct shingle; a shorter text is one shingle."""
     starts, ends, before = bytetext.spans(data, bounds, bytetext.NOT_SPACE)
     hashes, counts = bytetext.span_hashes(data, starts, ends, bytetext.FOLDED), np.diff(before)
     rows, found = [], []
@@ -75,8 +75,7 @@ def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     row, hash = row[order], hash[order]
     new = np.ones(len(row), bool)
     new[1:] = (row[1:] != row[:-1]) | (hash[1:] != hash[:-1])
-    at = np.flatnonzero(new)
-    return row[at], hash[at], np.diff(np.append(at, len(row)))
+    return row[new], hash[new]
 
 
 def marks(row: np.ndarray, hash: np.ndarray, weight: np.ndarray, rows: int) -> np.ndarray:
@@ -117,8 +116,8 @@ def sketched(text: Column) -> Column:
         for texts in batches:
             parts = [pa.nulls(0, pa.struct([("bands", pa.list_(pa.int64())), ("marks", pa.binary())]))]
             for first, end, data, bounds in bytetext.pieces(texts):
-                row, hash, repeats = shingles(data, bounds)
-                found = marks(row, hash, repeats**0.25, end - first)
+                row, hash = shingles(data, bounds)
+                found = marks(row, hash, np.ones(len(hash)), end - first)
                 some = np.bincount(row, minlength=end - first) > 0
                 bands = np.zeros((end - first, MARKS // BAND), np.uint64)
                 for k in range(BAND):
@@ -145,7 +144,7 @@ def overlap(a: pa.Array, b: pa.Array) -> pa.Array:
     for x, y in zip(a, b, strict=True):
         both = pa.array([x.as_py(), y.as_py()], pa.large_string())
         _, _, data, bounds = next(bytetext.pieces(both, 1 << 62))
-        row, hash, _ = shingles(data, bounds)
+        row, hash = shingles(data, bounds)
         total = len(np.unique(hash))
         out.append((len(hash) - total) / total if total else 0.0)
     return pa.array(out, pa.float64())
@@ -156,7 +155,7 @@ def distinct_shingles(texts: pa.Array) -> pa.Array:
     """The hashes of each text's distinct shingles."""
     parts = [pa.nulls(0, pa.list_(pa.int64()))]
     for first, end, data, bounds in bytetext.pieces(texts):
-        row, hash, _ = shingles(data, bounds)
+        row, hash = shingles(data, bounds)
         parts.append(bytetext.lists(hash.view(np.int64), np.bincount(row, minlength=end - first), pa.int64()))
     return pa.concat_arrays(parts)
 
@@ -177,13 +176,10 @@ def sharing_rare_shingles(rows: DataFrame, docs: DataFrame, text: str, similarit
     sets = saved(texts_of(rows.select(F.col("text_key").alias("key")).distinct(), docs, text).join(rows.withColumnRenamed("text_key", "key"), "key")
                  .select("row", "label", distinct_shingles("text").alias("shingles")), "shingle-sets")
     own = sets.select("row", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    held = saved(own.groupBy("shingle").agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64("row")).alias("holders"), (F.min("label") < F.max("label")).alias("mixed")), "shingle-holders")
-    # Of shingles that the same texts hold, the first in order stands for the others.
-    first = held.where("mixed").groupBy("rows", "holders").agg(F.min("shingle").alias("shingle")).select("shingle", F.lit(True).alias("leads"))
-    often = saved(held.join(first, "shingle", "left").select("shingle", "rows", F.coalesce("leads", F.lit(False)).alias("leads")), "shingle-rows")
+    often = saved(own.groupBy("shingle").agg(F.count("*").alias("rows"), (F.min("label") < F.max("label")).alias("mixed")), "shingle-rows")
     order = Window.partitionBy("row").orderBy("rows", "shingle")
     placed = with_facts(own, often, "shingle", "rows").withColumn("left", F.col("size") + 1 - F.row_number().over(order))
-    early = saved(placed.where(F.col("leads") & (F.col("left") >= similarity * F.col("size") - 1e-6)).select("shingle", "row", "label", "size", "left"), "rare-shingles")
+    early = saved(placed.where(F.col("mixed") & (F.col("left") >= similarity * F.col("size") - 1e-6)).select("shingle", "row", "label", "size", "left"), "rare-shingles")
     # The shared part of two similar texts, as a share of both their sizes.
     least = similarity / (1 + similarity)
     a, b = early.where(F.col("left") >= 2 * least * F.col("size") - 1e-6).alias("a"), early.alias("b")

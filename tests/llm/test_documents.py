@@ -105,6 +105,12 @@ def test_near_duplicate_classes(spark):
     assert near_duplicates.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_repeats_do_not_hide_a_near_duplicate(spark):
+    text = prose(random.Random(12), 300)
+    found = near_duplicates.near_duplicates(table(spark, [text, " ".join([text] * 8)])).collect()
+    assert [r.class_id for r in found] == [0, 0]
+
+
 def test_similar_texts_are_found_in_a_large_family(spark):
     """Forms with other entries are not alike; each has one twin, far away, that shares some of its entries."""
     rng = random.Random(11)
