@@ -113,7 +113,12 @@ def toxicity(text: Column, weights: np.ndarray) -> Column:
 
 
 def drop_toxic(docs: DataFrame, weights: np.ndarray, text: str = "text", most: float = 0.5) -> DataFrame:
-    """The documents whose score is under ``most``, with their columns as they were."""
+    """The documents whose score is under ``most``, with their columns as they were.
+
+    All of them stay if nothing was learnt, as every score is 0.5 then.
+    """
+    if not np.any(weights):
+        return docs
     return docs.where(toxicity(docs[text], weights) < most)
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from ledgerline.llm import bytetext, groups, line_templates, linear, near_duplicates, passages, pieces, quality_model, secrets, tokens, toxicity
 
 ODD = [None, "", " ", "\n\n", "one", "one", "été 中 😀 ~", "a  b\t\r\n c", "<|endoftext|> it's 1234", "x" * 20_000, "word " * 4000]
@@ -230,6 +231,13 @@ def test_scores_without_labels_or_words(spark):
         assert {r[0] for r in docs.select(score(docs["text"], module.train(docs, none))).collect()} == {0.5}
 
 
+def test_all_documents_stay_without_labels(spark, tmp_path):
+    docs = table(spark, ["one text", "another", None])
+    for name, rows in (("none", []), ("others", [(99, 0, 1)])):
+        spark.createDataFrame(rows, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        assert corpus_pipeline.drop_toxic(spark, docs, f"{tmp_path}/{name}").count() == 3
+
+
 def test_hashes_depend_on_bytes_alone():
     texts = pa.array(["ab cd", None, "cd", "", "xx ab"])
     (_, _, data, bounds), = bytetext.pieces(texts)
