@@ -15,10 +15,14 @@ and the comparison becomes a running sum per (bit level, shared prefix).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import saved
+
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_WEEK = 7 * 24 * MICROS_PER_HOUR
 
@@ -209,3 +213,24 @@ def count_greater(values: DataFrame, queries: DataFrame, group: Sequence[str], k
     out = base.join(summed, on=null_safe_on(base, summed, group + list(qid)), how="left")
     return out.select(*[base[c] for c in group], *[base[c] for c in qid],
                       F.coalesce(summed["ahead"], F.lit(0)).alias("ahead"))
+
+
+def numbered(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Adds each row's ``place`` within its key, from 0 in ascending ``order``, and the key's ``members``.
+
+    Rows are dealt out by ranges of key and order, so a hot key spreads over many tasks. Only the
+    count of each key in each task is carried further. NULLs come first and form a key of their
+    own; rows equal in key and order get their places in any order. ``df`` is read more than once
+    and should be cheap to read.
+    """
+    by = [*keys, *order]
+    nth = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    placed = saved(df.repartitionByRange(*by).sortWithinPartitions(*by)
+                   .select("*", F.spark_partition_id().alias("_task"), nth.alias("_nth")), "numbered-rows")
+    runs = placed.groupBy(*keys, "_task").agg(F.min("_nth").alias("_first"), F.count("*").alias("_rows"))
+    of_key = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    before = F.coalesce(F.sum("_rows").over(of_key.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    runs = runs.select(*[F.col(c).alias(f"_run_{c}") for c in ("_task", *keys)], (before - F.col("_first")).alias("_shift"),
+                       F.sum("_rows").over(of_key).alias("members"))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_run_{c}")) for c in keys], F.col("_task") == F.col("_run__task"))
+    return placed.join(runs, same).select(*df.columns, (F.col("_nth") + F.col("_shift")).alias("place"), "members")
