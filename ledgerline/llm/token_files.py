@@ -14,8 +14,8 @@ distance at the share ``SHARE``, so a few rare ids don't widen a block: larger d
 exceptions, listed at the end by place (a byte each) and distance (4 bytes each). Numbers are
 little-endian.
 
-Documents are encoded where they lie and only packed ids are sorted. The task that sorts a
-part also adds up its starts, so nothing is counted in one place but a row per part.
+Each task sorts, encodes and packs one part of the documents and adds up the starts in it, so
+nothing is counted in one place but a row per part.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from ledgerline.llm import bytetext
 from ledgerline.llm.tokens import gather
-from ledgerline.session import fresh_dir, saved
+from ledgerline.session import fresh_dir
 from ledgerline.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -41,7 +43,7 @@ END = 1
 BLOCK, SHARE = 128, 0.9
 HEAD = 6
 #: Distinct words that a worker remembers; it starts afresh beyond that.
-REMEMBERED = 400_000
+REMEMBERED = 2_000_000
 #: Ids that are unpacked together, if no document has more.
 TOGETHER = 500_000
 
@@ -49,7 +51,8 @@ TOGETHER = 500_000
 class Encoder:
     """Encodes texts word by word, each distinct word once.
 
-    For vocabularies that drop white space: no token or rule then looks across it.
+    For vocabularies that drop white space: no token or rule then looks across it. What is
+    known lies in flat arrays: the words' hashes in order, and where each one's ids are.
     """
 
     def __init__(self, path: str):
@@ -57,26 +60,45 @@ class Encoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[int, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.words = np.zeros(0, np.uint64)
+        self.places, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.array([END], np.uint32)
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Adds new words, given in order of their hashes."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.array([len(x) for x in found], np.int64)
+        at = np.searchsorted(self.words, hashes)
+        self.words = np.insert(self.words, at, hashes)
+        self.places = np.insert(self.places, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())])
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of some texts in one array, each text's with END after them, and their number per text."""
         starts, ends, before = bytetext.spans(data, bounds, bytetext.NOT_SPACE)
         distinct, sample, inverse = np.unique(bytetext.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [k for k, key in enumerate(keys) if key not in self.known]
-        words = [data[a:b].tobytes().decode() for a, b in zip(starts[sample[new]].tolist(), ends[sample[new]].tolist(), strict=True)]
-        for k, found in zip(new, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            self.known[keys[k]] = np.array(found.ids, np.uint32).tobytes()
+        if len(self.words) > REMEMBERED:
+            self.forget()
+        new = np.searchsorted(self.words, distinct, "right") == np.searchsorted(self.words, distinct)
+        if new.any():
+            raw = data.tobytes()
+            self.learn(distinct[new], [raw[a:b].decode() for a, b in zip(starts[sample[new]].tolist(), ends[sample[new]].tolist(), strict=True)])
+        at = np.searchsorted(self.words, distinct)
         # The end id is one more word, after the last of each text.
-        spelled = [*map(self.known.__getitem__, keys), np.array([END], np.uint32).tobytes()]
-        order = np.insert(inverse, before[1:], len(keys))
-        sizes = np.array([len(x) // 4 for x in spelled], np.int64)
-        ids = gather(np.frombuffer(b"".join(spelled), np.uint32), (np.cumsum(sizes) - sizes)[order], sizes[order])
-        after = np.cumsum(sizes[order])[before[1:] + np.arange(len(before) - 1)]
-        return ids, np.diff(after, prepend=0)
+        order = np.insert(inverse, before[1:], len(distinct))
+        sizes = np.append(self.sizes[at], 1)[order]
+        after = np.cumsum(sizes)[before[1:] + np.arange(len(before) - 1)]
+        return gather(self.ids, np.append(self.places[at], 0)[order], sizes), np.diff(after, prepend=0)
+
+
+@cache
+def encoder_of(path: str) -> Encoder:
+    """One encoder for each Python worker, which keeps what it has learnt from one task to the next."""
+    return Encoder(path)
 
 
 def _lengths(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,31 +162,15 @@ def unpack(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return (far + low[:, None])[np.arange(BLOCK) < lengths[:, None]].astype(np.uint32)
 
 
-def _packed(text: Column, vocabulary: str) -> Column:
-    @F.arrow_udf("n_tokens long, packed binary, blocks array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
-        kind = pa.struct([("n_tokens", pa.int64()), ("packed", pa.binary()), ("blocks", pa.list_(pa.int32()))])
-        for texts in batches:
-            parts = [pa.nulls(0, kind)]
-            for _, _, data, bounds in bytetext.pieces(texts):
-                ids, counts = encoder.encode(data, bounds)
-                packed, starts, blocks = pack(ids, counts)
-                first = np.cumsum(blocks) - blocks  # every document has a block, as it has an end id
-                ends = np.append(starts[first[1:]], len(packed))
-                parts.append(bytetext.columns(n_tokens=counts, packed=pa.array([packed[a:b].tobytes() for a, b in zip(starts[first], ends, strict=True)], pa.binary()),
-                                              blocks=bytetext.lists((starts - np.repeat(starts[first], blocks)).astype(np.int32), blocks, pa.int32())))
-            yield pa.concat_arrays(parts)
-    return encode(text)
-
-
-def _with_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    before = 0
-    for batch in batches:
-        after = before + np.cumsum(batch.column("n_tokens").to_numpy())
-        starts = after - batch.column("n_tokens").to_numpy()
-        yield batch.set_column(batch.schema.get_field_index("start"), "start", pa.array(starts, pa.int64()))
-        before = int(after[-1]) if len(after) else before
+def packed_rows(texts: pa.Array, encoder: Encoder) -> Iterator[tuple[int, int, np.ndarray, pa.Array, pa.Array]]:
+    """First and end row of some texts, their numbers of ids, their packed bytes and where their blocks start."""
+    for first, end, data, bounds in bytetext.pieces(texts):
+        ids, counts = encoder.encode(data, bounds)
+        packed, starts, blocks = pack(ids, counts)
+        own = np.cumsum(blocks) - blocks  # every text has a block, as it has an end id
+        ends = np.append(starts[own[1:]], len(packed))
+        yield (first, end, counts, pa.array([packed[a:b].tobytes() for a, b in zip(starts[own], ends, strict=True)], pa.binary()),
+               bytetext.lists((starts - np.repeat(starts[own], blocks)).astype(np.int32), blocks, pa.int32()))
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str, id: str = "doc_id", text: str = "text") -> None:
@@ -173,11 +179,20 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, id: str = "
     NULL ids come first; documents with one id stand in any order that repeats. NULL and empty
     texts have only the end id. Special tokens are found in texts but not added to them.
     """
-    packed = saved(docs.select(docs[id].alias("id"), _packed(docs[text], vocabulary).alias("t")).select("id", F.lit(0).cast("long").alias("start"), "t.*"), "packed-ids")
-    order = [F.col("id"), F.xxhash64("packed")]
-    rows = packed.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = rows.mapInArrow(_with_starts, packed.schema).select(F.spark_partition_id().alias("part"), "*")
-    placed.write.option("compression", "zstd").parquet(f"{folder}/ids")
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, before = encoder_of(vocabulary), 0
+        for batch in batches:
+            for first, end, counts, packed, blocks in packed_rows(batch.column(1), encoder):
+                after = before + np.cumsum(counts)
+                yield pa.RecordBatch.from_arrays([batch.column(0)[first:end], pa.array(after - counts), pa.array(counts), packed, blocks],
+                                                 names=["id", "start", "n_tokens", "packed", "blocks"])
+                before = int(after[-1])
+
+    order = [F.col("id"), F.xxhash64("text")]
+    rows = docs.select(docs[id].alias("id"), docs[text].alias("text")).repartitionByRange(*order).sortWithinPartitions(*order)
+    kind = docs.schema[id].dataType.simpleString()
+    placed = rows.mapInArrow(encode, f"id {kind}, start long, n_tokens long, packed binary, blocks array<int>").select(F.spark_partition_id().alias("part"), "*")
+    placed.write.parquet(f"{folder}/ids")
     spark = docs.sparkSession
     parts = spark.read.parquet(f"{folder}/ids").groupBy("part").agg(F.sum("n_tokens").alias("ids"))
     before = F.coalesce(F.sum("ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
