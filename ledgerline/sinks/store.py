@@ -145,8 +145,8 @@ class ShardedTable:
         target = f"{self.path}/g={number}"
         shaped = rows.select(*[(rows[f.name] if f.name in rows.columns else F.lit(None)).cast(f.dataType)
                                .alias(f.name) for f in self.schema.fields], shard.cast("int").alias("shard"))
-        # One writer per shard keeps a generation at one file per shard.
-        (shaped.repartition("shard").write.mode("errorifexists").option("compression", "zstd")
+        # Few files per shard, but a large shard is split over several tasks.
+        (shaped.hint("rebalance", "shard").write.mode("errorifexists").option("compression", "zstd")
          .partitionBy("shard").parquet(target))
         fs, _ = _fs(self.spark, target)
         jvm = self.spark.sparkContext._jvm

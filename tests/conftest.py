@@ -13,7 +13,7 @@ import pytest
 from ledgerline.session import build_session
 
 TABLES = ["games", "collection", "nft", "chain_blocks", "nft_events", "collection_dynamic",
-          "collection_stats", "social_counts", "contract_list", "landed_pages"]
+          "collection_stats", "social_counts", "contract_list", "landed_pages", "snapshot_feed"]
 
 
 def data_root(scale: str) -> str:
