@@ -87,4 +87,6 @@ def assert_same(df, root, sql):
     got = spark_rows(df, columns)
     want = duck_rows(root, sql, columns)
     assert len(got) == len(want), (len(got), len(want))
-    assert got == want
+    # Two sums of the same numbers can round to neighbouring sixth decimals.
+    alike = lambda a, b: abs(a - b) < 2e-6 if isinstance(a, float) and isinstance(b, float) else a == b
+    assert all(all(map(alike, a, b)) for a, b in zip(got, want)), next((a, b) for a, b in zip(got, want) if a != b)
