@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import bytetext, filters
-from ledgerline.llm.skew import with_facts
+from ledgerline.llm.skew import with_facts, with_row_numbers, without_rows
 from ledgerline.session import saved
 from ledgerline.tables import read_table
 
@@ -108,10 +108,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id"
         F.col("id").alias(id), "n_words", F.coalesce("hits", none).alias("hits"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id") -> DataFrame:
-    """The documents without a benchmark passage, with their columns as they were; told apart by ``id``."""
-    going = saved(find_contamination(docs, benchmark, id).where(F.size("hits") > 0).select(F.col(id).alias("_going")), "contaminated")
-    return docs.join(going, docs[id].eqNullSafe(going["_going"]), "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """The documents without a benchmark passage, with their columns as they were.
+
+    Rows are told apart by their place in the table: each stays or goes for its own text, whatever
+    its id. NULL and empty texts stay.
+    """
+    numbered = with_row_numbers(docs)
+    own = numbered.select("row", F.col(f"document.{text}").alias("text"))
+    return without_rows(numbered, find_contamination(own, benchmark, "row").where(F.size("hits") > 0))
 
 
 def _joined(hits: Column) -> Column:

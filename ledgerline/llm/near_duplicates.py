@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from ledgerline.llm import bytetext, filters
 from ledgerline.llm.groups import components, joined, neighbours
-from ledgerline.llm.skew import with_facts
+from ledgerline.llm.skew import with_facts, with_row_numbers, without_rows
 from ledgerline.session import saved
 from ledgerline.tables import read_table
 
@@ -211,14 +211,15 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", sim
     id. Case does not count. Texts without words are alike only if equal, and NULL is like
     nothing. Repeated rows are copies of each other.
     """
-    own = docs.select(docs[id].alias("id"), docs[text].alias("text"))
+    own = docs.select(docs[id].alias("id"), docs[text].alias("text"), F.monotonically_increasing_id().alias("row"))
     return _classes(own, similarity).select(F.col("id").alias(id), "class_id", "members", "keep")
 
 
 def _classes(docs: DataFrame, similarity: float) -> DataFrame:
+    """The classes of documents given as ``id``, ``text`` and the number of the ``row``."""
     text = "text"
-    key = F.coalesce(F.md5(docs[text]), F.concat(F.lit("row "), F.monotonically_increasing_id()))
-    rows = saved(docs.select("id", F.monotonically_increasing_id().alias("row"), key.alias("text_key"), sketched(docs[text]).alias("s"))
+    key = F.coalesce(F.md5(docs[text]), F.concat(F.lit("row "), docs["row"]))
+    rows = saved(docs.select("id", "row", key.alias("text_key"), sketched(docs[text]).alias("s"))
                  .select("id", "row", "text_key", "s.*"), "sketches")
     texts = saved(rows.groupBy("text_key").agg(F.min("row").alias("row"), F.count("*").alias("copies")), "distinct-texts")
     bands = saved(rows.join(texts.select("row"), "row").select(F.explode("bands").alias("key"), "row"), "bands")
@@ -239,16 +240,18 @@ def _classes(docs: DataFrame, similarity: float) -> DataFrame:
     labelled = saved(with_facts(rows.select("id", "row", "text_key"), facts, "text_key", "copies").select("id", "row", "label"), "classes")
     classes = saved(labelled.groupBy("label").agg(F.count("*").alias("members"), F.min(F.struct("id", "row")).alias("first")), "classes")
     return with_facts(labelled, classes, "label", "members").select(
-        "id", F.col("first.id").alias("class_id"), "members", (F.col("row") == F.col("first.row")).alias("keep"))
+        "row", "id", F.col("first.id").alias("class_id"), "members", (F.col("row") == F.col("first.row")).alias("keep"))
 
 
 def keep_one(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents with one left of each class, with their columns as they were.
+    """The documents with one row left of each class, with their columns as they were.
 
-    Documents are told apart by ``id``. Rows that share one, or have none, stay or go together.
+    Rows are told apart by their place in the table, so rows that share an id, or have none,
+    are judged each for itself. Of repeated rows one stays. NULL texts are like nothing and stay.
     """
-    going = saved(near_duplicates(docs, id, text).where("not keep").select(F.col(id).alias("_going")), "duplicates")
-    return docs.join(going, docs[id].eqNullSafe(going["_going"]), "left_anti")
+    numbered = with_row_numbers(docs)
+    own = numbered.select(F.col(f"document.{id}").alias("id"), F.col(f"document.{text}").alias("text"), "row")
+    return without_rows(numbered, _classes(own, SIMILARITY).where("not keep"))
 
 
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
