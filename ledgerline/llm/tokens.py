@@ -158,6 +158,25 @@ def token_ids(text: Column, vocabulary: str) -> Column:
     return encode(text)
 
 
+def checked_ids(text: Column, vocabulary: str) -> Column:
+    """A struct of each text's ``ids`` and whether they decode to it (``round_trip``); NULL counts as an empty text.
+
+    One worker does both, so a task holds one vocabulary and one copy of its texts.
+    """
+    @F.arrow_udf("ids array<int>, round_trip boolean")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = Codec(vocabulary)
+        for texts in batches:
+            parts = [pa.nulls(0, pa.struct([("ids", pa.list_(pa.int32())), ("round_trip", pa.bool_())]))]
+            for _, _, data, bounds in bytetext.pieces(texts):
+                ids, counts = codec.encode(data, bounds)
+                after = np.cumsum(counts)
+                same = [np.array_equal(codec.decode(ids[a:b]), data[low:high]) for a, b, low, high in zip(after - counts, after, bounds[:-1], bounds[1:], strict=True)]
+                parts.append(bytetext.columns(ids=bytetext.lists(ids.astype(np.int32), counts, pa.int32()), round_trip=pa.array(same, pa.bool_())))
+            yield pa.concat_arrays(parts)
+    return encode(text)
+
+
 def decoded(ids: Column, vocabulary: str) -> Column:
     """The text of each list of ids. Bytes that are no whole character become U+FFFD; NULL stays NULL."""
     @F.arrow_udf("string")
