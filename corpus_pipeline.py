@@ -42,9 +42,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text."""
-    vocabulary = tokens.default_vocabulary()
-    encoded = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), tokens.token_ids(docs["text"], vocabulary).alias("ids"))
-    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), (tokens.decoded(F.col("ids"), vocabulary) == F.col("text")).alias("round_trip"))
+    encoded = docs.select("doc_id", tokens.checked_ids(docs["text"], tokens.default_vocabulary()).alias("t"))
+    return encoded.select("doc_id", "t.ids", F.size("t.ids").cast("long").alias("n_tokens"), "t.round_trip")
 
 
 STAGES = [
