@@ -123,5 +123,5 @@ def collected(sample: DataFrame, features: Features) -> Iterator[tuple[np.ndarra
 
 
 def in_fold(id: Column, folds: int, fold: int) -> Column:
-    """Whether a row's id, written as text, falls into one of ``folds`` parts."""
-    return F.crc32(id.cast("string")) % folds == fold
+    """Whether a row's id, written as text, falls into one of ``folds`` parts; a NULL id is in none."""
+    return F.coalesce(F.crc32(id.cast("string")) % folds == fold, F.lit(False))

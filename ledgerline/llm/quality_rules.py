@@ -83,24 +83,26 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(docs[text], F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(WORD))
     words = F.filter(F.split(body, SPACES), lambda w: w != "")
+    hidden = "_" * (1 + max(map(len, docs.columns)))  # longer than any column's name, so new
+    word_list, line_list, line_count = (hidden + c for c in ("words", "lines", "n_lines"))
     first = docs.withColumns({
-        "_words": words, "_lines": lines,
+        word_list: words, line_list: lines,
         "word_chars": F.length(F.regexp_replace(body, SPACES, "")).cast("long"),
         "n_symbols": F.length(F.regexp_replace(body, f"[^{SYMBOLS}]+", "")).cast("long"),
     })
     ratio = lambda a, b: F.col(a) / F.greatest(F.col(b), F.lit(1))
     counted = first.withColumns({
-        "n_words": F.size("_words").cast("long"),
-        "_n_lines": F.size("_lines"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": repeated_words(F.col("_words")).cast("long"),
-        "n_stop_words": F.size(F.filter("_words", lambda w: w.isin(sorted(set(STOP_WORDS))))).cast("long"),
+        "n_words": F.size(word_list).cast("long"),
+        line_count: F.size(line_list),
+        "n_dup_lines": (F.size(line_list) - F.size(F.array_distinct(line_list))).cast("long"),
+        "n_repeat_words": repeated_words(F.col(word_list)).cast("long"),
+        "n_stop_words": F.size(F.filter(word_list, lambda w: w.isin(sorted(set(STOP_WORDS))))).cast("long"),
     })
     return counted.withColumns({
         "mean_word_length": ratio("word_chars", "n_words"), "symbols_per_word": ratio("n_symbols", "n_words"),
-        "stop_word_share": ratio("n_stop_words", "n_words"), "dup_line_share": ratio("n_dup_lines", "_n_lines"),
+        "stop_word_share": ratio("n_stop_words", "n_words"), "dup_line_share": ratio("n_dup_lines", line_count),
         "repeat_word_share": ratio("n_repeat_words", "n_words"),
-    }).drop("_words", "_lines", "_n_lines")
+    }).drop(word_list, line_list, line_count)
 
 
 def failed(rules: list[Rule]) -> Column:

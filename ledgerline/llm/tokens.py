@@ -213,7 +213,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text") -> Da
     and empty texts have no tokens; repeated rows stay.
     """
     kept = [c for c in docs.columns if c not in ("ids", "starts", "ends")]
-    return docs.select(*[docs[c] for c in kept], encoded(docs[text], vocabulary).alias("_tokens")).select(*kept, "_tokens.*")
+    return docs.select(F.struct(*[docs[c] for c in kept]).alias("document"), encoded(docs[text], vocabulary).alias("tokens")).select("document.*", "tokens.*")
 
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:

@@ -53,3 +53,9 @@ def test_empty_table_and_rule_table(spark):
     one = spark.createDataFrame([("a b c",)], "text string")
     judged = rules.judge_quality(one, rules=[rules.Rule("few", "n_words", most=2), rules.Rule("fine", "n_words", least=1)]).first()
     assert judged.failed_rules == ["few"]
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([("some words here", 1, 2, 3)], "text string, _words int, _lines int, word_list int")
+    row = rules.judge_quality(docs).first()
+    assert (row["_words"], row["_lines"], row.word_list, row.n_words) == (1, 2, 3, 3)
