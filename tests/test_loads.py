@@ -87,7 +87,7 @@ def test_onboarding_twice_changes_no_count(spark, sf001):
     assert again == first
     assert first["nft_events"] == _log(spark, sf001).rows.count()
     reasons = {r.reason for r in rejects.read().collect()}
-    assert "unknown block" in reasons or not reasons
+    assert {"unknown block", "missing identifier", "key held by a sale"} <= reasons, reasons
 
 
 def test_refresh_twice_changes_no_count(spark, sf001):

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same
-from ledgerline.operators import activity, market, rarity
+from ledgerline.operators import activity, market, rarity, wallets
 from ledgerline.tables import read_table
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("job, sql", [(activity.game_activity_job, activity.GAME_ACTIVITY_SQL), (activity.game_retention_job, activity.GAME_RETENTION_SQL),
-                                      (market.build_market_stats_job, market.MARKET_STATS_SQL)])
+                                      (market.build_market_stats_job, market.MARKET_STATS_SQL), (wallets.token_balances_job, wallets.TOKEN_BALANCES_SQL),
+                                      (wallets.wallet_profit_job, wallets.WALLET_PROFIT_SQL)])
 def test_jobs_equal_reference_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same(job(spark, root), root, sql)

@@ -84,8 +84,8 @@ def test_time_partitioned_round_trip_and_pruning(spark, sf001):
     pruning = plan.split("PartitionFilters: [")[1].split("]")[0]
     assert "period" in pruning and "shard" in pruning
     want = events.where((events.contract_address == row.contract_address)
-                        & (events.event_timestamp >= dt.datetime.strptime(month, "%Y-%m-%d")))
-    assert one.count() <= want.count()
+                        & (F.date_format("event_timestamp", "yyyy-MM-01") == month))
+    assert one.count() == want.count() > 0
 
 
 def test_clustered_files_are_sorted(spark, sf01):
