@@ -159,6 +159,40 @@ def test_repeated_passages(spark):
     assert passages.repeated_passages(table(spark, [None, ""])).count() == 0
 
 
+def test_exact_passages_are_found_among_many_texts_that_share_a_part(spark):
+    """Twins share 55 words, 35 of which stand in all texts: each is linked to its twin, in a passage of the two."""
+    rng = random.Random(11)
+    common, texts = prose(rng, 35), []
+    for _ in range(60):
+        twins = f"{prose(rng, 10)} {common} {prose(rng, 10)}"
+        texts += [f"{prose(rng, 40)} {twins} {prose(rng, 40)}" for _ in range(2)]
+    found = passages.repeated_passages(table(spark, texts)).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {(k, k ^ 1) for k in range(120)}
+    assert {(r.start, r.end) for r in found} == {(40, 95)}
+    assert len({r.passage_id for r in found}) == 60 and len({(r.doc_id // 2, r.passage_id) for r in found}) == 60
+
+
+def test_all_holders_of_a_passage_have_its_name(spark):
+    """Exact 50-word windows by brute force: texts that share one are in one passage."""
+    rng = random.Random(12)
+    shared = [prose(rng, n) for n in (50, 64, 90)]
+    texts = [f"{prose(rng, 30)} {shared[k % 3]} {prose(rng, 30)} {shared[(k + 1) % 3] if k % 5 == 0 else ''}" for k in range(45)]
+    texts += [shared[0], shared[0], shared[2] + " " + prose(rng, 3000)]
+    found = passages.repeated_passages(table(spark, texts)).collect()
+    holders = {}
+    for k, text in enumerate(texts):
+        words = text.split()
+        for i in range(len(words) - 49):
+            holders.setdefault(tuple(words[i:i + 50]), []).append((k, i))
+    spans = {}
+    for r in found:
+        spans.setdefault(r.doc_id, []).append(r)
+    for places in holders.values():
+        if len({k for k, _ in places}) > 1:
+            names = [{r.passage_id for r in spans[k] if r.start <= i and i + 50 <= r.end} for k, i in places if k != 46]
+            assert set.intersection(*names)
+
+
 def test_common_stretches_are_the_longest_dense_ones():
     """Against all stretches from hit to hit, among them an exact passage between looser matches."""
     rng = np.random.default_rng(8)
