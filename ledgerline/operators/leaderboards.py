@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.ordered import (bit_length_of, count_ahead, count_greater,
-                                          lead_within_key, time_bucket)
+from ledgerline.operators.ordered import bit_length_of, count_ahead, count_greater, lead_within_key, numbered
+from ledgerline.session import saved
 from ledgerline.sources.social import active_wallets
 from ledgerline.tables import read_table
 
@@ -29,6 +29,8 @@ PLATFORMS = [
 COUNT_COLUMNS = [c for _, c in PLATFORMS]
 SOCIAL_COLUMNS = ["twitter_followers", "facebook_followers", "instagram_followers", "reddit_users",
                   "discord_server_size", "telegram_supergroup_size"]
+#: Arrivals that are ranked together, unless there are more collections.
+STRETCH = 4096
 
 
 def distinct_social(snapshots: DataFrame) -> DataFrame:
@@ -80,30 +82,31 @@ def snapshot_ranks(snapshots: DataFrame) -> DataFrame:
     """Each snapshot's rank on the three boards as they stood when it arrived.
 
     Arrival order is (event_timestamp, collection_slug). A collection's count is on
-    the board from its snapshot until its next snapshot replaces it; so each
-    snapshot adds +1 at its own position and -1 at its successor's position, and a
-    snapshot's rank counts, among changes at or before its position, those whose
-    value sorts ahead of its own count.
+    the board from its snapshot until its next snapshot replaces it. Arrivals are cut
+    into stretches, each ranked by itself: it starts from the counts on the board then,
+    and has at least as many arrivals as there are collections, so all stretches together
+    hold about twice the snapshots.
     """
-    snaps = lead_within_key(distinct_social(snapshots), ["collection_slug"],
-                            [("event_timestamp", True)], ["event_timestamp"],
-                            bucket=time_bucket("event_timestamp"))
-    long = _per_platform(snaps, ["collection_slug", "event_timestamp", "next_event_timestamp"])
-    keyed, levels = _rank_key(long)
-    adds = keyed.select("platform", F.col("event_timestamp").alias("pos_ts"),
-                        F.col("collection_slug").alias("pos_slug"), "_rk", F.lit(1).alias("_w"))
-    removes = keyed.where(F.col("next_event_timestamp").isNotNull()).select(
-        "platform", F.col("next_event_timestamp").alias("pos_ts"),
-        F.col("collection_slug").alias("pos_slug"), "_rk", F.lit(-1).alias("_w"))
-    queries = keyed.select("platform", F.col("event_timestamp").alias("pos_ts"),
-                           F.col("collection_slug").alias("pos_slug"), "_rk",
-                           "collection_slug", "event_timestamp")
-    ahead = count_ahead(adds.unionByName(removes), queries, ["platform"], ["pos_ts", "pos_slug"],
-                        "_rk", "_w", ["collection_slug", "event_timestamp"], levels,
-                        bucket=time_bucket("pos_ts"))
-    rank = (F.col("ahead") + 1).cast("int")
-    return ahead.groupBy("collection_slug", "event_timestamp").agg(
-        *[F.max(F.when(F.col("platform") == name, rank)).alias(f"{name}_rank") for name, _ in PLATFORMS])
+    order = ["event_timestamp", "collection_slug"]
+    placed = saved(numbered(distinct_social(snapshots), [], order).drop("members"), "placed-snapshots")
+    size = placed.agg(F.approx_count_distinct("collection_slug").alias("collections"), F.coalesce(F.max("place"), F.lit(0)).alias("last")).first()
+    arrivals = max(STRETCH, size["collections"])
+    stretch_of = lambda place: F.floor(F.col(place) / F.lit(arrivals)).cast("int")
+    last = size["last"] // arrivals
+
+    terms = lead_within_key(placed, ["collection_slug"], [("place", True)], ["place"], bucket=stretch_of("place"))
+    shown = F.explode(F.sequence(stretch_of("place"), F.coalesce(stretch_of("next_place"), F.lit(last).cast("int"))))
+    boards = (terms.select(shown.alias("stretch"), "place", "next_place", *COUNT_COLUMNS).repartition(last + 1, "stretch")
+              .select("stretch", "next_place", (stretch_of("place") == F.col("stretch")).alias("arrives"),
+                      (stretch_of("next_place") == F.col("stretch")).alias("leaves"), "place", *COUNT_COLUMNS))
+    long = _per_platform(boards, ["stretch", "place", "next_place", "arrives", "leaves"])
+    ahead = count_ahead(long, ["stretch", "platform"], F.col("size").asc_nulls_last())
+    ranks = ahead.groupBy("stretch", "place").agg(
+        *[F.sum(F.when(F.col("platform") == name, F.col("ahead"))).alias(name) for name, _ in PLATFORMS])
+    ranks = ranks.select(F.col("place").alias("_place"), *[name for name, _ in PLATFORMS])
+    return placed.join(ranks, F.col("place") == F.col("_place"), "left").select(
+        "collection_slug", "event_timestamp",
+        *[(F.coalesce(F.col(name), F.lit(0)) + 1).cast("int").alias(f"{name}_rank") for name, _ in PLATFORMS])
 
 
 def stamp_ranks(snapshots: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ work inside ``(key, bucket)`` partitions, and carry what crosses a bucket bounda
 through a small per-bucket summary table. Results are exact; the bucket only
 decides how the work is spread.
 
-``count_ahead`` answers "how many values sort ahead of mine, among the rows seen so
-far" (dynamic rank) without pairing rows: each integer key is split into its bits
-and the comparison becomes a running sum per (bit level, shared prefix).
+``count_ahead`` answers "how many values sort ahead of mine, among those present now"
+(dynamic rank) without pairing rows: each value's code is split into its bits and the
+comparison becomes a running sum per (bit level, shared prefix).
 """
 
 from __future__ import annotations
@@ -128,72 +128,42 @@ def bit_length_of(max_key: int) -> int:
     return max(1, int(max_key).bit_length())
 
 
-def count_ahead(events: DataFrame, queries: DataFrame, group: Sequence[str],
-                pos: Sequence[str], key: str, weight: str, qid: Sequence[str],
-                levels: int, bucket: Column) -> DataFrame:
-    """Dynamic dominance count without pairing rows.
+def count_ahead(terms: DataFrame, group: Sequence[str], order: Column) -> DataFrame:
+    """For each term that ``arrives``: how many others, present at its ``place``, sort after it in ``order``.
 
-    For every query row q, returns ``ahead`` = sum of ``weight`` over event rows e
-    of the same ``group`` with ``pos(e) <= pos(q)`` (lexicographic over ``pos``) and
-    ``key(e) > key(q)``. Keys are non-negative longs below ``2**levels``.
+    A term is present from its ``place`` until before its ``next_place``, which counts only
+    if it ``leaves``. Returns ``group``, ``place`` and ``ahead``; terms that certainly have
+    none after them may be left out. Rows that are partitioned by part of ``group`` stay
+    where they are, so a group must fit the disk of one task.
 
-    Bit decomposition: key(e) > key(q) exactly when, at the highest differing bit,
-    e has 1 and q has 0. So for each level, events whose bit is 1 add their weight
-    to a running sum per (level, key prefix above the bit), and queries whose bit
-    is 0 read it. Running sums are split by ``bucket`` (a coarse, order-compatible
-    function of ``pos``) and stitched with per-bucket totals, so no task holds a
-    whole group.
+    Values become codes, dense within the group, and codes the leaves of a binary tree. One
+    code is greater than another exactly if at some node it is on the upper side and the
+    other on the lower. So at each node the present terms of the upper side are a running
+    sum, which arrivals on the lower side read.
     """
     group = list(group)
-    qtypes = {f.name: f.dataType for f in queries.schema.fields}
-    lvl = F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("_level")
-
-    def leveled(df: DataFrame, is_event: bool) -> DataFrame:
-        base = df.select(
-            *group, *pos, F.col(key).alias("_key"),
-            (F.col(weight) if is_event else F.lit(0)).cast("long").alias("_w"),
-            *([F.lit(None).cast(qtypes[c]).alias(f"_q{i}") for i, c in enumerate(qid)] if is_event
-              else [F.col(c).alias(f"_q{i}") for i, c in enumerate(qid)]),
-            bucket.alias("_bucket"), lvl,
-        )
-        bit = F.expr("shiftright(_key, _level)").bitwiseAND(F.lit(1))
-        return (base.where(bit == (1 if is_event else 0))
-                .withColumn("_prefix", F.expr("shiftright(_key, _level + 1)"))
-                .withColumn("_kind", F.lit(0 if is_event else 1)))
-
-    rows = leveled(events, True).unionByName(leveled(queries, False))
-    part = [*group, "_level", "_prefix"]
-    w = (Window.partitionBy(*part, "_bucket")
-         .orderBy(*[F.col(p).asc_nulls_first() for p in pos], F.col("_kind"))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = rows.select("*", F.sum("_w").over(w).alias("_run")).where(F.col("_kind") == 1)
-    totals = rows.groupBy(*part, "_bucket").agg(F.sum("_w").alias("_bsum"))
-    wb = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*part, "_bucket", F.coalesce(F.sum("_bsum").over(wb), F.lit(0)).alias("_carry"))
-    joined = running.join(carry, on=null_safe_on(running, carry, part + ["_bucket"]), how="left")
-    per_level = joined.select(
-        *[running[c] for c in group],
-        *[running[f"_q{i}"] for i, _ in enumerate(qid)],
-        (running["_run"] + F.coalesce(carry["_carry"], F.lit(0))).alias("_part"),
-    )
-    summed = per_level.groupBy(*group, *[f"_q{i}" for i, _ in enumerate(qid)]).agg(
-        F.sum("_part").alias("ahead"))
-    # Queries with no level where their bit is 0 (all-ones key) still get a row.
-    qkeys = queries.select(*group, *[F.col(c).alias(f"_q{i}") for i, c in enumerate(qid)])
-    result = qkeys.join(summed, on=null_safe_on(qkeys, summed, group + [f"_q{i}" for i, _ in enumerate(qid)]),
-                        how="left")
-    return result.select(
-        *[qkeys[c] for c in group],
-        *[qkeys[f"_q{i}"].alias(c) for i, c in enumerate(qid)],
-        F.coalesce(summed["ahead"], F.lit(0)).alias("ahead"),
-    )
+    whole = Window.partitionBy(*group)
+    coded = terms.withColumn("_code", F.dense_rank().over(whole.orderBy(order)) - 1)
+    coded = coded.withColumn("_levels", F.length(F.bin(F.max("_code").over(whole))))
+    changes = F.explode(F.array(F.struct(F.col("place").alias("at"), F.lit(1).alias("by"), F.col("arrives").alias("asks")),
+                                F.struct(F.col("next_place").alias("at"), F.lit(-1).alias("by"), F.lit(False).alias("asks"))))
+    steps = coded.select(*group, "_code", "_levels", "leaves", changes.alias("_c")).where((F.col("_c.by") == 1) | F.col("leaves"))
+    steps = steps.select(*group, "_code", "_levels", "_c.*", F.explode(F.sequence(F.lit(0), F.col("_levels") - 1)).alias("_level"))
+    upper = F.expr("shiftright(_code, _level) & 1") == 1
+    node = F.expr("shiftright(_code + shiftleft(1, _levels), _level + 1)")
+    steps = steps.where(upper | F.col("asks")).select(*group, node.alias("_node"), "at", F.when(upper, F.col("by")).alias("_by"))
+    # Changes at the place of an arrival count for it: its own predecessor has left.
+    so_far = Window.partitionBy(*group, "_node").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    read = steps.select(*group, "at", "_by", F.coalesce(F.sum("_by").over(so_far), F.lit(0)).alias("_sum")).where("_by is null")
+    return read.groupBy(*group, F.col("at").alias("place")).agg(F.sum("_sum").alias("ahead"))
 
 
 def count_greater(values: DataFrame, queries: DataFrame, group: Sequence[str], key: str,
                   weight: str, qid: Sequence[str], levels: int) -> DataFrame:
     """Static dominance count: per query, sum of weights of values with a larger key.
 
-    Same bit decomposition as ``count_ahead`` but without an order, so it is two
+    Key(e) > key(q) exactly when, at the highest differing bit, e has 1 and q has 0. So the
+    keys are summed per level and prefix above the bit. There is no order, so it is two
     aggregations and one equi-join: no window and no group-wide sort.
     """
     group = list(group)
