@@ -49,7 +49,7 @@ class Codec:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[int, bytes] = {}
+        self.forget()
         table = byte_characters()
         pieces = self.tokenizer.get_vocab()
         spelled = [b""] * (max(pieces.values()) + 1)
@@ -59,6 +59,11 @@ class Codec:
         self.places = np.cumsum(self.lengths) - self.lengths
         self.spelled = np.frombuffer(b"".join(spelled), np.uint8)
 
+    def forget(self) -> None:
+        """Starts without known words. They are kept in arrays, as an object for each would take many times the memory."""
+        self.keys, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
     @staticmethod
     def parts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Where texts may be cut without a change of their ids; the rows' bounds are among these places."""
@@ -79,20 +84,22 @@ class Codec:
         places = self.parts(data, bounds)
         starts, ends = places[:-1], places[1:]
         distinct, sample, inverse = np.unique(bytetext.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [k for k, key in enumerate(keys) if key not in self.known]
-        if new:
-            self.learn([keys[k] for k in new], data, starts[sample[new]], ends[sample[new]])
-        words = [self.known[key] for key in keys]
-        sizes = np.array([len(x) // 4 for x in words], np.int64)
-        ids = gather(np.frombuffer(b"".join(words), np.uint32), (np.cumsum(sizes) - sizes)[inverse], sizes[inverse])
-        before = np.concatenate([[0], np.cumsum(sizes[inverse])])
+        if len(self.keys) > REMEMBERED:
+            self.forget()
+        at = np.searchsorted(self.keys, distinct)
+        new = np.ones(len(distinct), bool)
+        within = at < len(self.keys)
+        new[within] = self.keys[at[within]] != distinct[within]
+        if new.any():
+            self.learn(distinct[new], data, starts[sample[new]], ends[sample[new]])
+            at = np.searchsorted(self.keys, distinct)
+        word = at[inverse]
+        ids = gather(self.ids, self.starts[word], self.sizes[word])
+        before = np.concatenate([[0], np.cumsum(self.sizes[word])])
         return ids, np.diff(before[np.searchsorted(starts, bounds)])
 
-    def learn(self, keys: list[int], data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        """Encodes new words, joined into long texts wherever that leaves their ids as they are."""
+    def learn(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Encodes new words, joined into long texts wherever that leaves their ids as they are. ``keys`` ascend."""
         sizes = ends - starts
         joined, after = gather(data, starts, sizes), np.cumsum(sizes)
         within = self.parts(joined, np.array([0, len(joined)]))
@@ -100,9 +107,12 @@ class Codec:
         raw = joined.tobytes()
         texts = [raw[a:b].decode() for a, b in zip(apart[:-1], apart[1:], strict=True)]
         ids = np.concatenate([np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
-        of_word = np.searchsorted(np.cumsum(self.lengths[ids]), after, "right") * 4
-        ids = ids.tobytes()
-        self.known |= {key: ids[a:b] for key, a, b in zip(keys, [0, *of_word[:-1].tolist()], of_word.tolist(), strict=True)}
+        edges = np.concatenate([[0], np.searchsorted(np.cumsum(self.lengths[ids]), after, "right")])
+        at = np.searchsorted(self.keys, keys)
+        self.starts = np.insert(self.starts, at, edges[:-1] + len(self.ids))
+        self.sizes = np.insert(self.sizes, at, np.diff(edges))
+        self.keys = np.insert(self.keys, at, keys)
+        self.ids = np.concatenate([self.ids, ids])
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes that some ids stand for."""

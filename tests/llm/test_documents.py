@@ -8,9 +8,11 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerline.llm import bytetext, groups, line_templates, linear, near_duplicates, passages, pieces, quality_model, secrets, tokens, toxicity
+from ledgerline.tables import read_table
 
 ODD = [None, "", " ", "\n\n", "one", "one", "été 中 😀 ~", "a  b\t\r\n c", "<|endoftext|> it's 1234", "x" * 20_000, "word " * 4000]
 
@@ -37,6 +39,28 @@ def test_token_round_trip(spark, tmp_path):
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_ids_do_not_depend_on_known_words(monkeypatch):
+    texts = [prose(random.Random(k % 7), 30) for k in range(20)]
+    codec = tokens.Codec(tokens.default_vocabulary())
+    for most in (400_000, 10):
+        monkeypatch.setattr(tokens, "REMEMBERED", most)
+        for text in texts:
+            data = np.frombuffer(text.encode(), np.uint8)
+            ids, counts = codec.encode(data, np.array([0, len(data)]))
+            assert ids.tolist() == codec.tokenizer.encode(text, add_special_tokens=False).ids and counts.tolist() == [len(ids)]
+
+
+def test_long_texts_reach_workers_in_small_batches(spark, tmp_path):
+    table(spark, ["word " * 20_000] * 300, tmp_path)
+
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts), pa.int64())
+
+    docs = read_table(spark, str(tmp_path), "documents").coalesce(1)
+    assert docs.select(F.max(batch_bytes("text"))).first()[0] < 16 << 20
+
+
 def test_token_offsets_and_split_characters(spark):
     path = tokens.default_vocabulary()
     for row in tokens.encode_documents(table(spark, ODD), path).collect():
